@@ -15,13 +15,13 @@ def daily_interval_totals(
     end: Column,
     group_cols: Sequence[str],
     measures: Mapping[str, Column],
-    lo: dt.date | Column,
+    lo: dt.date | Column | None,
     hi: dt.date | Column,
     *,
     day_col: str = "day",
     count_col: str = "rows",
 ) -> DataFrame:
-    """Per group and day in ``[lo, hi]``: the number of rows whose interval
+    """Per group and day in ``[lo, hi]`` (no lower bound when ``lo`` is None): the number of rows whose interval
     ``[start, end]`` (both included; NULL ``end`` = open) covers the day, and the sum
     of each measure over those rows (NULL when none of them has a value).
 
@@ -32,9 +32,8 @@ def daily_interval_totals(
     per group and day, whatever the input size or skew. Integer measures give exact
     sums.
     """
-    lo_c = F.lit(lo) if isinstance(lo, dt.date) else lo
     hi_c = F.lit(hi) if isinstance(hi, dt.date) else hi
-    s = F.greatest(start, lo_c)
+    s = start if lo is None else F.greatest(start, F.lit(lo) if isinstance(lo, dt.date) else lo)
     e = F.least(F.coalesce(end, hi_c), hi_c)
     names = list(measures)
     clipped = df.where(start.isNotNull() & (s <= e)).select(

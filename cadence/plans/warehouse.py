@@ -27,179 +27,186 @@ from cadence.sources.schemas import FEED_NAMES
 COUNTRY_LOOKUP_MAX_ROWS = 100_000
 
 
+class model(cached_property):
+    """A warehouse model: built once on first use, unless the warehouse was given
+    an already materialised DataFrame for it in ``overrides``."""
+
+    def __get__(self, instance, owner=None):
+        if instance is not None and self.attrname in instance.overrides:
+            return instance.overrides[self.attrname]
+        return super().__get__(instance, owner)
+
+
 @dataclass
 class Warehouse:
     """All models of the warehouse, built on demand from the raw feeds.
 
-    ``silver`` may hold already materialised silver tables by model name
-    (``distributors``, ``sell_out``, ``invoices``, ``subscription_events``,
-    ``subscription_terms``, ``telemetry``); the gold and mart models then build on
-    those instead of re-deriving them from the raw feeds.
+    ``overrides`` may hold already materialised tables by model name (for example
+    ``silver_invoices`` read back from the silver layer); models depending on them
+    then build on those instead of re-deriving them from the raw feeds.
     """
 
     spark: SparkSession
     raw: dict[str, DataFrame]
     loaded_at: dt.datetime | Column | None = None
-    silver: dict[str, DataFrame] = field(default_factory=dict)
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, loaded_at: dt.datetime | Column | None = None) -> "Warehouse":
         """Read every feed from a table root (``<root>/<feed>.parquet``)."""
         return cls(spark, {name: read_feed(spark, root, name) for name in FEED_NAMES}, loaded_at)
 
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Use ``df`` (typically a table just written and read back) as model ``name``
+        from now on, so later models build on it instead of recomputing it."""
+        self.overrides[name] = df
+        self.__dict__[name] = df
+        return df
+
     # ---------------------------------------------------------------- lookup
-    @cached_property
+    @model
     def countries(self) -> DataFrame:
         return sized_broadcast(load_country_lookup(self.raw["dim_country"]), COUNTRY_LOOKUP_MAX_ROWS)
 
     # ---------------------------------------------------------------- bronze
-    @cached_property
+    @model
     def bronze_distributors(self) -> DataFrame:
         return B.bronze_distributors(self.raw["distributors"], self.loaded_at)
 
-    @cached_property
+    @model
     def bronze_sell_out(self) -> DataFrame:
         return B.bronze_sell_out(self.raw["sell_out"], self.loaded_at)
 
-    @cached_property
+    @model
     def bronze_invoices(self) -> DataFrame:
         return B.bronze_invoices(self.raw["subscription_invoices"], self.loaded_at)
 
-    @cached_property
+    @model
     def bronze_subscription_events(self) -> DataFrame:
         return B.bronze_subscription_events(self.raw["subscription_events"], self.loaded_at)
 
-    @cached_property
+    @model
     def bronze_subscription_terms(self) -> DataFrame:
         return B.bronze_subscription_terms(self.raw["subscription_terms"], self.loaded_at)
 
-    @cached_property
+    @model
     def bronze_telemetry(self) -> DataFrame:
         return B.bronze_telemetry(self.raw["telemetry_machine"], self.loaded_at)
 
     # ---------------------------------------------------------------- silver
-    def _silver(self, name: str, build) -> DataFrame:
-        return self.silver[name] if name in self.silver else build()
-
-    @cached_property
+    @model
     def silver_distributors(self) -> DataFrame:
-        return self._silver(
-            "distributors", lambda: S.silver_distributors(self.bronze_distributors, self.countries, self.loaded_at)
-        )
+        return S.silver_distributors(self.bronze_distributors, self.countries, self.loaded_at)
 
-    @cached_property
+    @model
     def silver_sell_out(self) -> DataFrame:
-        return self._silver("sell_out", lambda: S.silver_sell_out(self.bronze_sell_out, self.countries, self.loaded_at))
+        return S.silver_sell_out(self.bronze_sell_out, self.countries, self.loaded_at)
 
-    @cached_property
+    @model
     def silver_invoices(self) -> DataFrame:
-        return self._silver("invoices", lambda: S.silver_invoices(self.bronze_invoices, self.loaded_at))
+        return S.silver_invoices(self.bronze_invoices, self.loaded_at)
 
-    @cached_property
+    @model
     def silver_subscription_events(self) -> DataFrame:
-        return self._silver(
-            "subscription_events", lambda: S.silver_subscription_events(self.bronze_subscription_events, self.loaded_at)
-        )
+        return S.silver_subscription_events(self.bronze_subscription_events, self.loaded_at)
 
-    @cached_property
+    @model
     def silver_subscription_terms(self) -> DataFrame:
-        return self._silver(
-            "subscription_terms", lambda: S.silver_subscription_terms(self.bronze_subscription_terms, self.loaded_at)
-        )
+        return S.silver_subscription_terms(self.bronze_subscription_terms, self.loaded_at)
 
-    @cached_property
+    @model
     def silver_telemetry(self) -> DataFrame:
-        return self._silver("telemetry", lambda: S.silver_telemetry(self.bronze_telemetry, self.loaded_at))
+        return S.silver_telemetry(self.bronze_telemetry, self.loaded_at)
 
     # ---------------------------------------------------------------- gold
-    @cached_property
+    @model
     def dim_subscription_terms(self) -> DataFrame:
         return G.dim_subscription_terms(self.silver_subscription_terms)
 
-    @cached_property
+    @model
     def dim_distributor(self) -> DataFrame:
         return G.dim_distributor(self.silver_distributors)
 
-    @cached_property
+    @model
     def fact_sell_out(self) -> DataFrame:
         return G.fact_sell_out(self.silver_sell_out)
 
-    @cached_property
+    @model
     def dim_customer(self) -> DataFrame:
         return G.dim_customer(self.fact_sell_out, self.dim_distributor)
 
-    @cached_property
+    @model
     def dim_customer_backfilled(self) -> DataFrame:
         return G.dim_customer(self.fact_sell_out, self.dim_distributor, backfill=True)
 
-    @cached_property
+    @model
     def dim_product_type(self) -> DataFrame:
         return G.dim_product_type(self.fact_sell_out)
 
-    @cached_property
+    @model
     def dim_vin(self) -> DataFrame:
         return G.dim_vin(self.silver_sell_out)
 
-    @cached_property
+    @model
     def fact_invoice(self) -> DataFrame:
         return G.fact_invoice(self.silver_invoices, self.dim_subscription_terms)
 
-    @cached_property
+    @model
     def fact_subscription_events(self) -> DataFrame:
         return G.fact_subscription_events(self.silver_subscription_events, self.dim_subscription_terms)
 
-    @cached_property
+    @model
     def dim_subscription_plan(self) -> DataFrame:
         return G.dim_subscription_plan(self.fact_invoice)
 
-    @cached_property
+    @model
     def fact_telemetry(self) -> DataFrame:
         return G.fact_telemetry(self.silver_telemetry)
 
     # ---------------------------------------------------------------- marts
-    @cached_property
+    @model
     def mart_sell_out(self) -> DataFrame:
         return M.mart_sell_out(self.fact_sell_out, self.dim_customer, self.dim_distributor, self.dim_product_type)
 
-    @cached_property
+    @model
     def mart_vin_bridge(self) -> DataFrame:
         return M.mart_vin_bridge(self.dim_vin, self.mart_sell_out)
 
-    @cached_property
+    @model
     def vin_attribution(self) -> DataFrame:
         return M.vin_attribution(self.mart_vin_bridge, self.dim_customer, self.dim_distributor)
 
-    @cached_property
+    @model
     def latest_owner_attribution(self) -> DataFrame:
         return M.latest_owner_attribution(self.mart_sell_out, self.dim_customer, self.dim_distributor)
 
-    @cached_property
+    @model
     def mart_invoices(self) -> DataFrame:
         return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.dim_subscription_plan)
 
-    @cached_property
+    @model
     def mart_invoices_latest_owner(self) -> DataFrame:
         return M.mart_invoices(self.fact_invoice, self.latest_owner_attribution, self.dim_subscription_plan)
 
-    @cached_property
+    @model
     def mart_invoices_strict_plan(self) -> DataFrame:
         return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.dim_subscription_plan, strict_plan=True)
 
-    @cached_property
+    @model
     def mart_subscription_events(self) -> DataFrame:
         return M.mart_subscription_events(self.fact_subscription_events, self.vin_attribution)
 
-    @cached_property
+    @model
     def mart_subscription_terms(self) -> DataFrame:
         return M.mart_subscription_terms(
             self.dim_subscription_terms, self.vin_attribution, self.mart_invoices, self.dim_subscription_plan
         )
 
-    @cached_property
+    @model
     def mart_telemetry(self) -> DataFrame:
         return M.mart_telemetry(self.fact_telemetry, self.vin_attribution)
 
-    @cached_property
+    @model
     def mart_total_revenue(self) -> DataFrame:
         return M.mart_total_revenue(self.mart_sell_out, self.mart_invoices)
 
