@@ -22,7 +22,7 @@ from cadence.jobs.warehouse import check_invoices
 from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions, merge_latest, partition_values, refresh_partitions
 from cadence.plans.warehouse import Warehouse
 from cadence.sources.feeds import read_feed
-from cadence.sources.sinks import publish, row_count, write_month_partitioned
+from cadence.sources.sinks import publish, row_count, write_month_partitioned, write_table
 
 #: Published mart name -> warehouse model, in dependency order: each published table
 #: is read back and reused by the marts after it.
@@ -120,11 +120,7 @@ def upsert_invoices(spark: SparkSession, root: str, target: str = UPSERT_INVOICE
     for i, month in enumerate(months):
         batch = raw.where(F.col("month") == F.lit(month))
         if i == 0:
-            if "." in target:
-                spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.rsplit('.', 1)[0]}")
-            latest_versions(batch, "invoice_id", INVOICE_VERSION_ORDER).write.mode("overwrite").format(
-                "parquet"
-            ).saveAsTable(target)
+            write_table(latest_versions(batch, "invoice_id", INVOICE_VERSION_ORDER), target)
         else:
             merge_latest(spark, target, batch, "invoice_id", INVOICE_VERSION_ORDER)
     return spark.table(target).select(*raw.columns)
@@ -138,5 +134,5 @@ def refresh_invoice_month(
     full = check_invoices(spark, root, loaded_at)
     wh = warehouse(spark, root, loaded_at)
     wh.raw["subscription_invoices"] = wh.raw["subscription_invoices"].where(F.col("month") == F.lit(month))
-    refreshed = refresh_partitions(SILVER_TABLES["subscription_invoices"], wh.silver_invoices)
+    refreshed = refresh_partitions(SILVER_TABLES["subscription_invoices"], wh.silver_invoices, "_month")
     return refreshed.select(*full.columns)

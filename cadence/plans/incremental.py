@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.top import keep_first
 from cadence.session import ensure_checkpoint_dir
-from cadence.sources.sinks import overwrite_partitions
+from cadence.sources.sinks import overwrite_partitions, write_table
 
 #: Rule deciding which version of an invoice wins: latest update, then latest payment,
 #: then greatest status text (NULLs lowest).
@@ -41,18 +41,18 @@ def merge_latest(
     the table unchanged, and any batch order gives the same final table.
     """
     ensure_checkpoint_dir(spark)
-    if "." in target:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.rsplit('.', 1)[0]}")
-    combined = batch if not table_exists(spark, target) else spark.table(target).unionByName(batch.select(*spark.table(target).columns))
+    if table_exists(spark, target):
+        current = spark.table(target)
+        combined = current.unionByName(batch.select(*current.columns))
+    else:
+        combined = batch
     merged = latest_versions(combined, key, order).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return spark.table(target)
+    return write_table(merged, target)
 
 
-def refresh_partitions(table: str, rows: DataFrame) -> DataFrame:
+def refresh_partitions(table: str, rows: DataFrame, partition_col: str) -> DataFrame:
     """Rewrite only the partitions of ``table`` present in ``rows``."""
-    overwrite_partitions(rows, table)
-    return rows.sparkSession.table(table)
+    return overwrite_partitions(rows, table, partition_col)
 
 
 def partition_values(df: DataFrame, col: str) -> list:

@@ -1,8 +1,10 @@
 """Writing warehouse tables.
 
-Tables are written through the session catalog so other sessions (and BI tools
-behind a shared metastore) can read them by name. Their files live under the
-session's ``spark.sql.warehouse.dir``.
+Each table is a Parquet folder under the session's ``spark.sql.warehouse.dir``
+(``<warehouse>/<database>.db/<table>``), registered in the session catalog as an
+external table over that folder so other sessions and BI tools can read it by name.
+Writing replaces the folder's contents and re-registers the table, which works the
+same whether or not the catalog already knows it.
 """
 
 from __future__ import annotations
@@ -11,50 +13,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _ensure_database(spark: SparkSession, table: str) -> None:
+def _split(table: str) -> tuple[str, str]:
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+        db, name = table.rsplit(".", 1)
+        return db, name
+    return "default", table
 
 
-def write_month_partitioned(df: DataFrame, table: str, month_col: str) -> DataFrame:
-    """Replace a whole table, partitioned by a month column, and return it read back.
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder holding a warehouse table's files."""
+    db, name = _split(table)
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{db}.db/{name}"
+
+
+def register_table(spark: SparkSession, table: str, location: str, partition_col: str | None = None) -> DataFrame:
+    """(Re-)register ``table`` as an external Parquet table over ``location``."""
+    db, _ = _split(table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")
+    if partition_col:
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
+
 
-    ``rebalance`` on the month lets adaptive execution split a large month over
-    several writers (and merge small ones) instead of one task per month.
+def write_table(df: DataFrame, table: str, partition_col: str | None = None) -> DataFrame:
+    """Replace a whole table (optionally partitioned) and return it read back, with
+    the columns in ``df``'s order.
+
+    ``rebalance`` on the partition column lets adaptive execution split a large
+    partition over several writers (and merge small ones) instead of writing one
+    task per partition value.
     """
     spark = df.sparkSession
-    _ensure_database(spark, table)
-    (
-        df.hint("rebalance", month_col)
-        .write.mode("overwrite")
-        .partitionBy(month_col)
-        .format("parquet")
-        .saveAsTable(table)
-    )
-    return spark.table(table).select(*df.columns)
+    location = table_location(spark, table)
+    writer_df = df.hint("rebalance", partition_col) if partition_col else df
+    writer = writer_df.write.mode("overwrite").format("parquet")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.save(location)
+    return register_table(spark, table, location, partition_col).select(*df.columns)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+def write_month_partitioned(df: DataFrame, table: str, month_col: str) -> DataFrame:
+    """Replace a whole table partitioned by a month column."""
+    return write_table(df, table, month_col)
 
-    ``df`` must carry the table's columns; they are aligned by name.
-    """
+
+def overwrite_partitions(df: DataFrame, table: str, partition_col: str) -> DataFrame:
+    """Replace only the partitions of ``table`` present in ``df`` (dynamic partition
+    overwrite); the other partitions' files are not touched."""
     spark = df.sparkSession
-    target_cols = spark.table(table).columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*target_cols).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    location = table_location(spark, table)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .format("parquet")
+        .save(location)
+    )
+    return register_table(spark, table, location, partition_col)
 
 
 def publish(df: DataFrame, table: str) -> DataFrame:
     """Materialise a model as a named table, replacing any previous version."""
-    spark = df.sparkSession
-    _ensure_database(spark, table)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    return write_table(df, table)
 
 
 def row_count(df: DataFrame, label_col: str, label: str, count_col: str = "row_count") -> DataFrame:
