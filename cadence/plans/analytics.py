@@ -138,13 +138,12 @@ def subscription_lifecycle(events: DataFrame) -> DataFrame:
 
 def dedup_telemetry_events(telemetry: DataFrame) -> DataFrame:
     """One row per event id: its first arrival (then earliest event time, then least
-    payload), dropping redeliveries and exact repeats."""
+    payload; remaining ties by the other columns), dropping redeliveries and exact
+    repeats."""
+    first = ["received_at_utc", "event_time", "payload_raw"]
+    rest = [c for c in telemetry.columns if c not in first and c != "event_id"]
     return keep_first(
         telemetry.where(F.col("event_id").isNotNull()),
         ["event_id"],
-        [
-            F.col("received_at_utc").asc_nulls_last(),
-            F.col("event_time").asc_nulls_last(),
-            F.col("payload_raw").asc_nulls_last(),
-        ],
+        [F.col(c).asc_nulls_last() for c in [*first, *rest]],
     )

@@ -22,8 +22,13 @@ INVOICE_VERSION_ORDER = ("updated_at", "paid_at", "status")
 
 
 def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-NULL key: the greatest by ``order`` (NULLs lowest)."""
-    return keep_first(df.where(F.col(key).isNotNull()), [key], [F.col(c).desc_nulls_last() for c in order])
+    """One row per non-NULL key: the greatest by ``order`` (NULLs lowest).
+
+    Versions still tied are ordered by their remaining columns, so the pick never
+    depends on the order in which batches arrived."""
+    rest = [c for c in df.columns if c != key and c not in order]
+    by = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+    return keep_first(df.where(F.col(key).isNotNull()), [key], by)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
