@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Default bound, in rows, under which a lookup is broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+#: Default bound, in bytes, under which a lookup is broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
+def estimated_size(df: DataFrame) -> int:
+    """Spark's own size estimate of a DataFrame (the statistic its planner compares
+    with ``spark.sql.autoBroadcastJoinThreshold``); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the DataFrame is
-    returned unhinted and Spark's size-based planning (sort-merge join, or an
-    adaptive switch to broadcast once runtime sizes are known) applies.
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, *, max_rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its size is shown to be within bounds.
+
+    By default the bound is checked on Spark's size estimate, which for a file
+    scan grows with the files read. With ``max_rows`` the rows are counted as well
+    (reading at most ``max_rows + 1`` of them). Beyond the bound the DataFrame is
+    returned unhinted: Spark then plans a sort-merge join, or switches to a
+    broadcast at runtime once adaptive execution has measured the side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if estimated_size(df) > max_bytes:
+        return df
+    if max_rows is not None and df.limit(max_rows + 1).count() > max_rows:
+        return df
+    return F.broadcast(df)
 
 
 def left_join_lookup(

@@ -81,14 +81,47 @@ def primary_distributors(sell_out: DataFrame) -> DataFrame:
     return best.select("customer_customer_external_id", F.col("best.dealer_dealer_id").alias("distributor_id"))
 
 
+def position_in_group(
+    df: DataFrame, group: list[str], date_col: str, tie_col: str, out: str = "position"
+) -> DataFrame:
+    """Number each row from 1 within its group, by ``date_col`` then ``tie_col``
+    ascending (NULLs first); NULL group values form one group.
+
+    A plain ``row_number`` over the group would send every row of a hot group (a
+    customer buying a third of all machines, or all orders without a customer) to one
+    task. Instead, rows are counted per (group, day) with partial aggregation, a
+    running sum over those per-day counts gives each day's offset (the window sees at
+    most one row per day), and ``row_number`` only runs within one group-day.
+    """
+    per_day = df.groupBy(*group, date_col).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(
+        Window.partitionBy(*group).orderBy(F.col(date_col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = per_day.select(
+        *[F.col(c).alias(f"__o_{c}") for c in [*group, date_col]],
+        F.coalesce(before, F.lit(0)).alias("__before"),
+    )
+    within = df.withColumn(
+        "__rn",
+        F.row_number().over(Window.partitionBy(*group, date_col).orderBy(F.col(tie_col).asc_nulls_first())),
+    )
+    cond = None
+    for c in [*group, date_col]:
+        term = within[c].eqNullSafe(F.col(f"__o_{c}"))
+        cond = term if cond is None else cond & term
+    joined = within.join(offsets, cond, "inner")
+    return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("int")).drop(
+        "__rn", "__before", *[f"__o_{c}" for c in [*group, date_col]]
+    )
+
+
 def fact_sell_out(sell_out: DataFrame) -> DataFrame:
     """Orders with ``order_key``, their position per (customer, dealer) and every
     order credited to the customer's primary distributor."""
-    w = Window.partitionBy("customer_customer_external_id", "dealer_dealer_id").orderBy(
-        F.col("contract_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()
-    )
     primary = primary_distributors(sell_out)
-    numbered = sell_out.withColumn("distributor_number", F.row_number().over(w))
+    numbered = position_in_group(
+        sell_out, ["customer_customer_external_id", "dealer_dealer_id"], "contract_date", "order_id", "distributor_number"
+    )
     joined = numbered.join(
         primary.withColumnRenamed("customer_customer_external_id", "__cust"),
         numbered["customer_customer_external_id"].eqNullSafe(F.col("__cust")),

@@ -23,8 +23,8 @@ from cadence.sources.feeds import read_feed
 from cadence.sources.lookup import load_country_lookup
 from cadence.sources.schemas import FEED_NAMES
 
-#: Largest country lookup that is broadcast to every task.
-COUNTRY_LOOKUP_MAX_ROWS = 100_000
+#: Largest country lookup (estimated bytes) that is broadcast to every task.
+COUNTRY_LOOKUP_MAX_BYTES = 16 * 1024 * 1024
 
 
 class model(cached_property):
@@ -66,7 +66,7 @@ class Warehouse:
     # ---------------------------------------------------------------- lookup
     @model
     def countries(self) -> DataFrame:
-        return sized_broadcast(load_country_lookup(self.raw["dim_country"]), COUNTRY_LOOKUP_MAX_ROWS)
+        return sized_broadcast(load_country_lookup(self.raw["dim_country"]), COUNTRY_LOOKUP_MAX_BYTES)
 
     # ---------------------------------------------------------------- bronze
     @model
