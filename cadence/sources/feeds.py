@@ -70,10 +70,15 @@ def register_feed(
     """
     qualified = f"{database}.{name}" if database else name
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    partitioned_layout = source != "parquet" or not location.endswith(".parquet")
-    spark.catalog.createTable(qualified, path=location, source=source, schema=spec.schema)
-    if partitioned_layout and spec.partition_columns:
+    partitioned = bool(spec.partition_columns) and not location.endswith(f".{source}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+    ddl = f"CREATE TABLE {qualified} ({columns}) USING {source}"
+    if partitioned:
+        ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_columns) + ")"
+    location_literal = location.replace("'", "\\'")
+    spark.sql(f"{ddl} LOCATION '{location_literal}'")
+    if partitioned:
         spark.catalog.recoverPartitions(qualified)
     return qualified
