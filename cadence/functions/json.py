@@ -46,29 +46,40 @@ def json_field_kind(raw: Column | str, key: str, doc: Column | None = None) -> C
     return F.schema_of_variant(_field(d, key))
 
 
-def json_field_text(raw: Column | str, key: str, doc: Column | None = None) -> Column:
-    """Text of a top-level scalar field: a string without quotes, a number or boolean
-    as written in the document. NULL for invalid JSON, a missing key, or a value that
-    is null, an object or an array."""
+def json_field(doc: Column, key: str) -> Column:
+    """A top-level field of a parsed document as a variant (NULL when missing)."""
+    return _field(doc, key)
+
+
+def json_scalar_text(raw: Column | str, key: str, field: Column, kind: Column) -> Column:
+    """Text of a top-level scalar field given its variant ``field`` and its type name
+    ``kind`` (``schema_of_variant(field)``); see :func:`json_field_text`."""
     r = _c(raw)
-    d = parse_document(r) if doc is None else doc
-    field = _field(d, key)
-    kind = F.schema_of_variant(field)
     pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
     value = F.try_variant_get(field, "$", "double")
-    written = F.try_element_at(
-        F.filter(F.regexp_extract_all(r, F.lit(pattern), 1), lambda t: t.try_cast("double") == value),
-        F.lit(1),
-    )
     as_text = F.try_variant_get(field, "$", "string")
+    first = F.regexp_extract(r, pattern, 1)
+    any_match = F.try_element_at(
+        F.filter(F.regexp_extract_all(r, F.lit(pattern), 1), lambda t: t.try_cast("double") == value), F.lit(1)
+    )
+    written = F.when(first.try_cast("double") == value, first).otherwise(F.coalesce(any_match, as_text))
+    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return (
-        F.when(kind == "STRING", as_text)
-        .when(kind == "BOOLEAN", as_text)
-        .when(kind.rlike(_NUMERIC_KIND), F.coalesce(written, as_text))
+        F.when(kind.isin("STRING", "BOOLEAN"), as_text)
+        .when(is_number, written)
         .otherwise(F.lit(None).cast("string"))
     )
 
 
+def json_field_text(raw: Column | str, key: str, doc: Column | None = None) -> Column:
+    """Text of a top-level scalar field: a string without quotes, a number or boolean
+    as written in the document. NULL for invalid JSON, a missing key, or a value that
+    is null, an object or an array."""
+    d = parse_document(raw) if doc is None else doc
+    field = _field(d, key)
+    return json_scalar_text(raw, key, field, F.schema_of_variant(field))
+
+
 def json_integer_text(text: Column) -> Column:
     """True when a number's text has no fraction or exponent."""
     return text.rlike(r"^-?(0|[1-9][0-9]*)$")

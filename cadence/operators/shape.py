@@ -51,3 +51,17 @@ def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
 def stamp(df: DataFrame, **values: Column) -> DataFrame:
     """Add or replace constant audit columns."""
     return df.withColumns(values)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over every task slot before CPU-heavy per-row work.
+
+    A feed stored as one large row group scans as a single task; when the scan yields
+    fewer partitions than the cluster has slots, rows are redistributed round-robin.
+    An input already split into at least that many partitions (any large feed) is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import json_field_text, parse_document
+from cadence.functions.json import json_field, json_scalar_text, parse_document
 from cadence.functions.literals import timestamp_literal
 from cadence.functions.text import fill_missing, trim_ws
 from cadence.operators.joins import left_join_lookup
+from cadence.operators.shape import spread
 from cadence.operators.top import keep_first
 
 #: Invoice amounts on the price list, in whole DKK.
@@ -173,10 +174,15 @@ def silver_telemetry(bronze: DataFrame, loaded_at: dt.datetime | Column | None =
     JSON, lacks the key, or holds null, an object or an array there; numbers keep
     their written form (``12.50`` stays ``12.50``).
     """
-    parsed = bronze.withColumn("__doc", parse_document("payload_raw"))
-    return parsed.select(
+    doc = spread(bronze).withColumn("__doc", parse_document("payload_raw"))
+    fields = doc.select("*", *[json_field(F.col("__doc"), k).alias(f"__f_{k}") for k in PAYLOAD_KEYS])
+    kinds = fields.select("*", *[F.schema_of_variant(f"__f_{k}").alias(f"__k_{k}") for k in PAYLOAD_KEYS])
+    return kinds.select(
         "event_id", "session_id", "event_type", "event_time", "event_date", "received_at_utc", "payload_raw",
-        *[json_field_text("payload_raw", k, F.col("__doc")).alias(f"payload_{k}") for k in PAYLOAD_KEYS],
+        *[
+            json_scalar_text("payload_raw", k, F.col(f"__f_{k}"), F.col(f"__k_{k}")).alias(f"payload_{k}")
+            for k in PAYLOAD_KEYS
+        ],
         "year", "day", "_month", "_source",
         *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at),
         fill_missing("vin").alias("vin"),
