@@ -115,27 +115,41 @@ def position_in_group(
     )
 
 
-def fact_sell_out(sell_out: DataFrame) -> DataFrame:
-    """Orders with ``order_key``, their position per (customer, dealer) and every
-    order credited to the customer's primary distributor."""
+FACT_SELL_OUT_COLUMNS = (
+    "order_key", "distributor_number", "order_id", "order_type", "vin", "contract_date", "activate_date",
+    "occurred_at", "_month", "raw_notes", "raw_discount_pct", "raw_dealer_payload_version", "raw_source_system",
+    "customer_contact_phone", "customer_contact_email", "customer_country_code", "customer_customer_name",
+    "customer_vat", "customer_customer_external_id", "dealer_country", "dealer_onboard_date", "dealer_dealer_name",
+    "dealer_region", "product_list_price_dkk", "product_currency", "product_product_type", "distributor_id",
+)
+
+
+def credited_sell_out(sell_out: DataFrame) -> DataFrame:
+    """Orders with ``order_key``, each credited to its customer's primary distributor
+    (``distributor_id``); the selling dealer's id is kept for numbering."""
     primary = primary_distributors(sell_out)
-    numbered = position_in_group(
-        sell_out, ["customer_customer_external_id", "dealer_dealer_id"], "contract_date", "order_id", "distributor_number"
-    )
-    joined = numbered.join(
+    joined = sell_out.join(
         primary.withColumnRenamed("customer_customer_external_id", "__cust"),
-        numbered["customer_customer_external_id"].eqNullSafe(F.col("__cust")),
+        sell_out["customer_customer_external_id"].eqNullSafe(F.col("__cust")),
         "left",
     )
-    return joined.select(
-        surrogate_key("order_id").alias("order_key"),
-        "distributor_number", "order_id", "order_type", "vin", "contract_date", "activate_date", "occurred_at",
-        "_month", "raw_notes", "raw_discount_pct", "raw_dealer_payload_version", "raw_source_system",
-        "customer_contact_phone", "customer_contact_email", "customer_country_code", "customer_customer_name",
-        "customer_vat", "customer_customer_external_id", "dealer_country", "dealer_onboard_date",
-        "dealer_dealer_name", "dealer_region", "product_list_price_dkk", "product_currency",
-        "product_product_type", "distributor_id",
+    return joined.drop("__cust").withColumn("order_key", surrogate_key("order_id"))
+
+
+def fact_sell_out(sell_out: DataFrame) -> DataFrame:
+    """Orders with ``order_key``, their position per (customer, dealer) and every
+    order credited to the customer's primary distributor.
+
+    Models that do not need the position (customers, products, the sell-out mart)
+    build on :func:`credited_sell_out` instead, so they skip the numbering."""
+    numbered = position_in_group(
+        credited_sell_out(sell_out),
+        ["customer_customer_external_id", "dealer_dealer_id"],
+        "contract_date",
+        "order_id",
+        "distributor_number",
     )
+    return numbered.select(*FACT_SELL_OUT_COLUMNS)
 
 
 _CUSTOMER_ATTRS = ("customer_name", "contact_phone", "contact_email", "customer_vat")

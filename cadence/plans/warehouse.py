@@ -131,17 +131,21 @@ class Warehouse:
     def fact_sell_out(self) -> DataFrame:
         return G.fact_sell_out(self.silver_sell_out)
 
+    @model
+    def credited_sell_out(self) -> DataFrame:
+        return G.credited_sell_out(self.silver_sell_out)
+
     @model
     def dim_customer(self) -> DataFrame:
-        return G.dim_customer(self.fact_sell_out, self.dim_distributor)
+        return G.dim_customer(self.credited_sell_out, self.dim_distributor)
 
     @model
     def dim_customer_backfilled(self) -> DataFrame:
-        return G.dim_customer(self.fact_sell_out, self.dim_distributor, backfill=True)
+        return G.dim_customer(self.credited_sell_out, self.dim_distributor, backfill=True)
 
     @model
     def dim_product_type(self) -> DataFrame:
-        return G.dim_product_type(self.fact_sell_out)
+        return G.dim_product_type(self.credited_sell_out)
 
     @model
     def dim_vin(self) -> DataFrame:
@@ -166,7 +170,7 @@ class Warehouse:
     # ---------------------------------------------------------------- marts
     @model
     def mart_sell_out(self) -> DataFrame:
-        return M.mart_sell_out(self.fact_sell_out, self.dim_customer, self.dim_distributor, self.dim_product_type)
+        return M.mart_sell_out(self.credited_sell_out, self.dim_customer, self.dim_distributor, self.dim_product_type)
 
     @model
     def mart_vin_bridge(self) -> DataFrame:
