@@ -414,6 +414,17 @@ UNION ALL SELECT 'parse_telemetry', event_id, NULL, count(*) FROM s_tel GROUP BY
 DQ_ROW_COUNTS_SQL = _with("s_tel") + " UNION ALL ".join(
     f"SELECT '{q}' AS table_name, count(*) AS rows FROM {c}" for q, c in _SILVER.items()
 )
+DQ_NULL_PROFILE_SQL = _with("s_tel") + "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{q}' AS table_name, column_name, null_rows FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS '\\0' FROM {c})"
+    " ON COLUMNS(*) INTO NAME column_name VALUE null_rows)"
+    for q, c in _SILVER.items()
+) + ") WHERE null_rows > 0"
+DQ_WHITESPACE_SQL = _with("s_tel") + "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{q}' AS table_name, column_name, rows FROM (UNPIVOT (SELECT count(CASE WHEN regexp_matches("
+    f"CAST(COLUMNS(*) AS VARCHAR), '^{_WS}|{_WS}$') THEN 1 END) AS '\\0' FROM {c})"
+    " ON COLUMNS(*) INTO NAME column_name VALUE rows)"
+    for q, c in _SILVER.items()
+) + ") WHERE rows > 0"
 DQ_DISTINCT_VALUES_SQL = _with("s_inv") + " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {v} GROUP BY ALL"
     for t, c, v in (
@@ -564,6 +575,8 @@ DUCKDB_SQL: dict[str, str] = {
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "dq_primary_key": DQ_PRIMARY_KEY_SQL,
     "dq_row_counts": DQ_ROW_COUNTS_SQL,
+    "dq_null_profile": DQ_NULL_PROFILE_SQL,
+    "dq_whitespace": DQ_WHITESPACE_SQL,
     "dq_distinct_values": DQ_DISTINCT_VALUES_SQL,
     "dq_negative_or_null_amounts": DQ_NEGATIVE_OR_NULL_AMOUNTS_SQL,
     "dq_unexpected_amounts": DQ_UNEXPECTED_AMOUNTS_SQL,
