@@ -131,3 +131,14 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Ledger totals against the orders and invoices they come from."""
     wh = warehouse(spark, root)
     return K.revenue_reconciliation(wh.mart_total_revenue, wh.mart_sell_out, wh.mart_invoices)
+
+
+def customer_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Equipment and subscription revenue per customer and month."""
+    return K.customer_revenue_monthly(warehouse(spark, root).mart_total_revenue)
+
+
+def subscription_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts ending and churning per month and plan, with the ARR churned."""
+    wh = warehouse(spark, root)
+    return K.subscription_churn_monthly(wh.mart_subscription_terms, wh.dim_subscription_plan)

@@ -545,6 +545,18 @@ STREAM_BILLING_EVENTS_SQL = _with("s_evt") + "SELECT DISTINCT * FROM s_evt"
 HOURLY_EVENT_COUNTS_SQL = """SELECT CAST(time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS TIMESTAMP) AS hour,
   event_type, count(*) AS events FROM telemetry_machine GROUP BY ALL"""
 
+CUSTOMER_REVENUE_MONTHLY_SQL = _with("m_rev") + """SELECT customer_key, CAST(date_trunc('month', revenue_date) AS DATE) AS month,
+  CAST(sum(revenue_dkk) FILTER (WHERE revenue_source = 'sell_out') AS BIGINT) AS sell_out_dkk,
+  CAST(sum(revenue_dkk) FILTER (WHERE revenue_source = 'subscription') AS BIGINT) AS subscription_dkk,
+  CAST(sum(revenue_dkk) AS BIGINT) AS revenue_dkk, count(*) AS ledger_rows
+FROM m_rev GROUP BY ALL"""
+SUBSCRIPTION_CHURN_MONTHLY_SQL = _with("m_terms", "g_plan") + f"""SELECT CAST(date_trunc('month', t.end_date) AS DATE) AS month, t.plan,
+  count(*) AS ended_contracts,
+  count(*) FILTER (WHERE lower(t.status) IN ('cancelled', 'churned')) AS churned_contracts,
+  CAST(sum(p.amount_dkk * {_annual('t.billing_cycle')}) FILTER (WHERE lower(t.status) IN ('cancelled', 'churned')) AS BIGINT) AS churned_arr_dkk
+FROM m_terms t LEFT JOIN g_plan p ON p.subscription_plan_key = t.subscription_plan_key
+WHERE t.end_date IS NOT NULL GROUP BY ALL"""
+
 #: Query name -> DuckDB SQL.
 DUCKDB_SQL: dict[str, str] = {
     "load_country_lookup": LOAD_COUNTRY_LOOKUP_SQL,
@@ -573,6 +585,8 @@ DUCKDB_SQL: dict[str, str] = {
     "arr_definitions_reconciliation": ARR_DEFINITIONS_RECONCILIATION_SQL,
     "revenue_by_dimension": REVENUE_BY_DIMENSION_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "customer_revenue_monthly": CUSTOMER_REVENUE_MONTHLY_SQL,
+    "subscription_churn_monthly": SUBSCRIPTION_CHURN_MONTHLY_SQL,
     "dq_primary_key": DQ_PRIMARY_KEY_SQL,
     "dq_row_counts": DQ_ROW_COUNTS_SQL,
     "dq_null_profile": DQ_NULL_PROFILE_SQL,

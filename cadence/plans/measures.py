@@ -372,3 +372,34 @@ def revenue_reconciliation(revenue: DataFrame, sell_out_mart: DataFrame, invoice
         F.coalesce(F.col("source_rows"), F.lit(0)).cast("long").alias("source_rows"),
         F.col("source_dkk").cast("long").alias("source_dkk"),
     )
+
+
+def customer_revenue_monthly(revenue: DataFrame) -> DataFrame:
+    """Equipment and subscription revenue per customer and month from the ledger.
+
+    One row per (customer_key, month of revenue_date), NULL a value for either:
+    ``sell_out_dkk`` and ``subscription_dkk`` sum each source (NULL when the source has
+    no amount that month), ``revenue_dkk`` sums both, ``ledger_rows`` counts rows."""
+    src = F.col("revenue_source")
+    amount = F.col("revenue_dkk")
+    return revenue.groupBy("customer_key", F.trunc("revenue_date", "month").alias("month")).agg(
+        F.sum(F.when(src == "sell_out", amount)).alias("sell_out_dkk"),
+        F.sum(F.when(src == "subscription", amount)).alias("subscription_dkk"),
+        F.sum(amount).alias("revenue_dkk"),
+        F.count(F.lit(1)).alias("ledger_rows"),
+    )
+
+
+def subscription_churn_monthly(terms_mart: DataFrame, plans: DataFrame) -> DataFrame:
+    """Contracts ending per month of their end date and plan, and how many of them were
+    cancelled or churned, with the annualised plan price those carried.
+
+    Contract rows are priced by their plan version key like point-in-time ARR
+    (one row per matching version). Open-ended contracts never end and are left out."""
+    priced = priced_by_plan_key(terms_mart.where(F.col("end_date").isNotNull()), plans)
+    lost = F.lower(F.col("status")).isin(*INACTIVE_STATUSES)
+    return priced.groupBy(F.trunc("end_date", "month").alias("month"), "plan").agg(
+        F.count(F.lit(1)).alias("ended_contracts"),
+        F.count_if(lost).alias("churned_contracts"),
+        F.sum(F.when(lost, F.col("annual"))).alias("churned_arr_dkk"),
+    )
