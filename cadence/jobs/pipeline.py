@@ -52,6 +52,14 @@ LAYERS = (
 )
 
 
+def published_warehouse(spark: SparkSession, root: str, database: str = MARTS_DATABASE) -> Warehouse:
+    """The warehouse with every published mart read from its table (see
+    :func:`publish_marts`); models not yet published are derived from the feeds."""
+    return Warehouse.from_published(
+        spark, root, {model: f"{database}.{view}" for view, model in MART_TABLES if model != "daily_mrr"}
+    )
+
+
 def _publish_marts(wh: Warehouse, as_of: dt.date, database: str) -> list[str]:
     names = []
     for view, model in MART_TABLES:

@@ -56,6 +56,23 @@ class Warehouse:
         """Read every feed from a table root (``<root>/<feed>.parquet``)."""
         return cls(spark, {name: read_feed(spark, root, name) for name in FEED_NAMES}, loaded_at)
 
+    @classmethod
+    def from_published(
+        cls,
+        spark: SparkSession,
+        root: str,
+        tables: dict[str, str],
+        loaded_at: dt.datetime | Column | None = None,
+    ) -> "Warehouse":
+        """A warehouse whose models named in ``tables`` (model -> table name) are read
+        from already published tables, so measures scan materialised marts instead of
+        re-deriving them from the feeds. Tables missing from the catalog are skipped."""
+        wh = cls.from_root(spark, root, loaded_at)
+        for model_name, table in tables.items():
+            if spark.catalog.tableExists(table):
+                wh.materialize(model_name, spark.table(table))
+        return wh
+
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
         """Use ``df`` (typically a table just written and read back) as model ``name``
         from now on, so later models build on it instead of recomputing it."""

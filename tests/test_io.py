@@ -103,3 +103,17 @@ def test_layer_jobs_replace_their_table(spark, small, job):
     first = getattr(warehouse, job)(spark, small).count()
     second = getattr(warehouse, job)(spark, small).count()
     assert first == second
+
+
+def test_measures_on_published_marts_equal_derived(spark, small):
+    from cadence.jobs.pipeline import published_warehouse
+    from cadence.jobs.common import REPORT_DATE
+    from cadence.plans import measures as K
+
+    pipeline.publish_marts(spark, small)
+    wh = published_warehouse(spark, small)
+    derived = warehouse.warehouse(spark, small)
+    got = K.total_arr(wh.mart_subscription_terms, wh.dim_subscription_plan, REPORT_DATE)
+    expected = K.total_arr(derived.mart_subscription_terms, derived.dim_subscription_plan, REPORT_DATE)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert "marts.db" in " ".join(wh.mart_subscription_terms.inputFiles())
