@@ -3,21 +3,24 @@
 from cadence.operators.calendar import date_spine, expand_days, month_ends_in
 from cadence.operators.intervals import daily_interval_totals
 from cadence.operators.joins import left_join_lookup, sized_broadcast
-from cadence.operators.shape import drop_columns, flatten, stamp
+from cadence.operators.shape import clean_strings, drop_columns, flag_rules, flatten, spread, stamp
 from cadence.operators.top import keep_first, latest_snapshot
 from cadence.operators.profile import column_counts
 
 __all__ = [
+    "clean_strings",
     "column_counts",
     "daily_interval_totals",
     "date_spine",
     "drop_columns",
     "expand_days",
+    "flag_rules",
     "flatten",
     "keep_first",
     "latest_snapshot",
     "left_join_lookup",
     "month_ends_in",
     "sized_broadcast",
+    "spread",
     "stamp",
 ]

@@ -65,3 +65,36 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def clean_strings(df: DataFrame, trim: Iterable[str] = (), fill: dict[str, str] | None = None) -> DataFrame:
+    """Trim Unicode white space from the ``trim`` columns and replace NULL in the
+    ``fill`` columns (trimmed as well) by their filler text, in one projection.
+    Columns keep their position; an empty string is not NULL and stays empty."""
+    from cadence.functions.text import trim_ws
+
+    fill = fill or {}
+    trim = set(trim) | set(fill)
+    out = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        if c in trim:
+            col = trim_ws(col)
+        if c in fill:
+            col = F.coalesce(col, F.lit(fill[c]))
+        out.append(col.alias(c) if c in trim else col)
+    return df.select(*out)
+
+
+def flag_rules(df: DataFrame, rules: dict[str, tuple[Column, str, str]], valid_col: str | None = None) -> DataFrame:
+    """Add one check column per rule, ``name -> (failing_condition, bad_text, good_text)``;
+    a condition that is NULL counts as passing. With ``valid_col``, also add a boolean
+    that is true when no rule fails. All rows are kept."""
+    fails = {name: F.coalesce(cond, F.lit(False)) for name, (cond, _bad, _good) in rules.items()}
+    cols = [F.when(fails[name], F.lit(bad)).otherwise(F.lit(good)).alias(name) for name, (_c, bad, good) in rules.items()]
+    if valid_col:
+        any_fail = None
+        for f in fails.values():
+            any_fail = f if any_fail is None else any_fail | f
+        cols.append((~any_fail).alias(valid_col))
+    return df.select("*", *cols)

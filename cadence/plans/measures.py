@@ -17,6 +17,7 @@ integer for monthly, quarterly and yearly cycles) and are divided once at the en
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,14 +75,22 @@ def _month_end_mrr(rows: DataFrame, cut: Column, date_col: str) -> DataFrame:
     return exploded.groupBy(date_col, "plan").agg(F.sum("units").alias("units"))
 
 
-def period_end_mrr(invoices_mart: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
-    """MRR per calendar month and plan on the month's last day (``as_of`` for the
-    unfinished month). Each invoice row is expanded to the month-ends it covers
-    (at most one row per month) instead of to every day."""
+def period_end_mrr(
+    invoices_mart: DataFrame, as_of: dt.date | Column | None = None, grain: str = "month"
+) -> DataFrame:
+    """MRR per calendar month (or year, ``grain="year"``) and plan, taken on the
+    period's last day (``as_of`` for the unfinished period), never summed over days.
+    Each invoice row is expanded to the month-ends it covers (at most one row per
+    month) instead of to every day; a year keeps only its closing day."""
+    if grain not in ("month", "year"):
+        raise ValueError("grain must be 'month' or 'year'")
     cut = date_literal(as_of)
     agg = _month_end_mrr(active_invoice_rows(invoices_mart, cut), cut, "period_end_date")
+    if grain == "year":
+        year_end = F.least(F.make_date(F.year("period_end_date"), F.lit(12), F.lit(31)), cut)
+        agg = agg.where(F.col("period_end_date") == year_end)
     return agg.select(
-        F.trunc("period_end_date", "month").alias("month"),
+        F.trunc("period_end_date", grain).alias(grain),
         "plan",
         "period_end_date",
         (F.col("units") / F.lit(12.0)).alias("mrr_dkk"),
@@ -104,14 +113,14 @@ def month_end_mrr_by_plan(fact_invoice: DataFrame, as_of: dt.date | Column | Non
 
 
 # --------------------------------------------------------------------- invoiced measures
-def monthly_invoice_mrr_arr(invoices_mart: DataFrame) -> DataFrame:
-    """Invoiced MRR and ARR per month of period start and plan; a yearly invoice
-    counts only in the month its period starts."""
-    agg = invoices_mart.groupBy(_month_of("period_start").alias("month"), "plan").agg(
+def monthly_invoice_mrr_arr(invoices_mart: DataFrame, by: Sequence[str] = ("plan",)) -> DataFrame:
+    """Invoiced MRR and ARR per month of period start (and ``by`` columns); a yearly
+    invoice counts only in the month its period starts."""
+    agg = invoices_mart.groupBy(_month_of("period_start").alias("month"), *by).agg(
         F.sum(mrr_units(F.col("amount_dkk"), F.col("billing_cycle"))).alias("units")
     )
     return agg.select(
-        "month", "plan", (F.col("units") / F.lit(12.0)).alias("mrr_dkk"), F.col("units").cast("double").alias("arr_dkk")
+        "month", *by, (F.col("units") / F.lit(12.0)).alias("mrr_dkk"), F.col("units").cast("double").alias("arr_dkk")
     )
 
 
@@ -129,11 +138,12 @@ def new_arr_first_invoice(invoices_mart: DataFrame) -> DataFrame:
     )
 
 
-def arr_from_invoices(invoices_mart: DataFrame) -> DataFrame:
-    """Annualised invoiced revenue per month of period start and plan: yearly
-    invoices count once, every other cycle twelve times (quarterly included)."""
+def arr_from_invoices(invoices_mart: DataFrame, by: Sequence[str] = ("plan",)) -> DataFrame:
+    """Annualised invoiced revenue per month of period start (and ``by`` columns):
+    yearly invoices count once, every other cycle twelve times (quarterly included,
+    which overstates it threefold; see the month-end snapshot for cycle-aware ARR)."""
     annual = F.col("amount_dkk") * annual_factor("billing_cycle")
-    return invoices_mart.groupBy(_month_of("period_start").alias("month"), "plan").agg(
+    return invoices_mart.groupBy(_month_of("period_start").alias("month"), *by).agg(
         F.sum(annual).cast("long").alias("arr_dkk")
     )
 
@@ -182,9 +192,9 @@ def arr_month_end_snapshot(
     )
 
 
-def arr_by_snapshot(snapshot: DataFrame) -> DataFrame:
-    """Total ARR and number of snapshot rows per month-end."""
-    return snapshot.groupBy("snapshot_date").agg(
+def arr_by_snapshot(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total ARR and number of snapshot rows per month-end (and ``by`` columns)."""
+    return snapshot.groupBy("snapshot_date", *by).agg(
         F.sum("arr_dkk").alias("arr_dkk"), F.count(F.lit(1)).alias("subscriptions")
     )
 
@@ -230,14 +240,16 @@ def priced_by_plan_key(terms: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def total_arr(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column) -> DataFrame:
+def total_arr(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column, by: Sequence[str] = ("plan",)) -> DataFrame:
     """Point-in-time ARR by plan: contracts active on ``on`` (any status, every row),
     priced by their plan version key; NULL for a plan with no priced row."""
     priced = priced_by_plan_key(active_on(terms_mart, on), plans)
-    return priced.groupBy("plan").agg(F.sum("annual").alias("total_arr_dkk"))
+    return priced.groupBy(*by).agg(F.sum("annual").alias("total_arr_dkk"))
 
 
-def total_arr_by_lookup(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column) -> DataFrame:
+def total_arr_by_lookup(
+    terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column, by: Sequence[str] = ("plan",)
+) -> DataFrame:
     """Point-in-time ARR by plan, pricing each active contract by the version valid on
     ``on`` for its plan and cycle. Two distinct prices for a pair that an active
     contract uses fail the job."""
@@ -261,24 +273,25 @@ def total_arr_by_lookup(terms_mart: DataFrame, plans: DataFrame, on: dt.date | C
         ).cast("long"),
     ).otherwise(F.col("__price"))
     annual = (price * annual_factor("billing_cycle")).cast("long")
-    return joined.groupBy("plan").agg(F.sum(annual).alias("total_arr_dkk"))
+    return joined.groupBy(*by).agg(F.sum(annual).alias("total_arr_dkk"))
 
 
-def new_arr(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column) -> DataFrame:
+def new_arr(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column, by: Sequence[str] = ("plan",)) -> DataFrame:
     """Annualised plan price of contracts starting in ``on``'s calendar month."""
     d = date_literal(on)
     starting = terms_mart.where(F.col("start_date").between(F.trunc(d, "month"), F.last_day(d)))
-    return priced_by_plan_key(starting, plans).groupBy("plan").agg(F.sum("annual").alias("new_arr_dkk"))
+    return priced_by_plan_key(starting, plans).groupBy(*by).agg(F.sum("annual").alias("new_arr_dkk"))
 
 
 def point_in_time_mrr(total: DataFrame) -> DataFrame:
-    """One twelfth of point-in-time ARR, per plan."""
-    return total.select("plan", (F.col("total_arr_dkk") / F.lit(12.0)).alias("mrr_dkk"))
+    """One twelfth of point-in-time ARR, keeping the slicing columns of ``total``."""
+    keys = [c for c in total.columns if c != "total_arr_dkk"]
+    return total.select(*keys, (F.col("total_arr_dkk") / F.lit(12.0)).alias("mrr_dkk"))
 
 
-def active_subscriptions(terms_mart: DataFrame, on: dt.date | Column) -> DataFrame:
-    """Active contract rows (not distinct ids) per plan on ``on``."""
-    return active_on(terms_mart, on).groupBy("plan").agg(F.count(F.lit(1)).alias("active_subscriptions"))
+def active_subscriptions(terms_mart: DataFrame, on: dt.date | Column, by: Sequence[str] = ("plan",)) -> DataFrame:
+    """Active contract rows (not distinct ids) per plan (or ``by`` columns) on ``on``."""
+    return active_on(terms_mart, on).groupBy(*by).agg(F.count(F.lit(1)).alias("active_subscriptions"))
 
 
 def arr_trend(terms_mart: DataFrame, plans: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -345,13 +358,14 @@ def arr_definitions_reconciliation(
 
 
 # --------------------------------------------------------------------- revenue ledger
-def revenue_by_dimension(revenue: DataFrame, distributors: DataFrame) -> DataFrame:
-    """Revenue by month, source and the distributor's region and country."""
+def revenue_by_dimension(
+    revenue: DataFrame, distributors: DataFrame, by: Sequence[str] = ("revenue_source", "region", "country")
+) -> DataFrame:
+    """Revenue by month and ``by`` columns: by default the source and the
+    distributor's region and country."""
     d = distributors.select(F.col("distributor_id").alias("__did"), "region", "country")
     joined = revenue.join(d, revenue["distributor_id"] == F.col("__did"), "left")
-    return joined.groupBy(
-        F.trunc("revenue_date", "month").alias("month"), "revenue_source", "region", "country"
-    ).agg(F.sum("revenue_dkk").alias("revenue_dkk"), F.count(F.lit(1)).alias("ledger_rows"))
+    return joined.groupBy(F.trunc("revenue_date", "month").alias("month"), *by).agg(F.sum("revenue_dkk").alias("revenue_dkk"), F.count(F.lit(1)).alias("ledger_rows"))
 
 
 def revenue_reconciliation(revenue: DataFrame, sell_out_mart: DataFrame, invoices_mart: DataFrame) -> DataFrame:

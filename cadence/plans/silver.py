@@ -17,7 +17,7 @@ from cadence.functions.json import json_field, json_scalar_text, parse_document
 from cadence.functions.literals import timestamp_literal
 from cadence.functions.text import fill_missing, trim_ws
 from cadence.operators.joins import left_join_lookup
-from cadence.operators.shape import spread
+from cadence.operators.shape import flag_rules, spread
 from cadence.operators.top import keep_first
 
 #: Invoice amounts on the price list, in whole DKK.
@@ -137,17 +137,14 @@ def silver_invoices(
     currency and cycle are not checked.
     """
     amount = F.col("amount_dkk")
-    bad_amount = amount.isNotNull() & ~amount.isin(*allowed_amounts)
     start, end = F.col("period_start"), F.col("period_end")
-    bad_period = start.isNotNull() & end.isNotNull() & (start >= end)
-    cols = [c for c in bronze.columns if c not in ("_loaded_at_utc",)]
-    return bronze.select(
-        *cols,
-        *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at),
-        F.when(bad_amount, F.lit("incorrect amount")).otherwise(F.lit("correct amount")).alias("amount_check"),
-        F.when(bad_period, F.lit("invalid period")).otherwise(F.lit("valid period")).alias("period_check"),
-        (~(bad_amount | bad_period)).alias("valid_subscription_invoice"),
-    )
+    cols = [c for c in bronze.columns if c != "_loaded_at_utc"]
+    stamped = bronze.select(*cols, *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at))
+    rules = {
+        "amount_check": (amount.isNotNull() & ~amount.isin(*allowed_amounts), "incorrect amount", "correct amount"),
+        "period_check": (start.isNotNull() & end.isNotNull() & (start >= end), "invalid period", "valid period"),
+    }
+    return flag_rules(stamped, rules, "valid_subscription_invoice")
 
 
 def silver_subscription_events(bronze: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:

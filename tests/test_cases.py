@@ -254,3 +254,24 @@ def test_arr_trend_equals_point_in_time_each_day(spark):
         expected = rows(K.total_arr(wh.mart_subscription_terms, wh.dim_subscription_plan, day), "plan", "total_arr_dkk")
         got = rows(trend.where(f"day = date'{day}'"), "plan", "total_arr_dkk")
         assert got == expected, day
+
+
+def test_year_grain_takes_the_closing_day(spark):
+    wh = warehouse(spark, subscription_invoices=[
+        invoice("I1", "S1", "2023-12-01", "2023-12-31", 2990),
+        invoice("I2", "S1", "2024-01-01", "2024-12-31", 29990, cycle="yearly"),
+    ])
+    years = K.period_end_mrr(wh.mart_invoices, dt.date(2024, 6, 30), grain="year")
+    assert rows(years, "year", "period_end_date", "mrr_dkk") == [
+        (d("2023-01-01"), d("2023-12-31"), 2990.0), (d("2024-01-01"), d("2024-06-30"), 29990 / 12)
+    ]
+
+
+def test_measures_slice_by_other_columns(spark):
+    wh = warehouse(
+        spark,
+        subscription_invoices=[invoice("I1", "S1", "2024-01-01", "2024-01-31", 2990)],
+        subscription_terms=[terms("S1", "2024-01-01"), terms("S2", "2024-01-01", cycle="yearly", vin="V2")],
+    )
+    got = K.active_subscriptions(wh.mart_subscription_terms, dt.date(2024, 6, 30), by=("plan", "billing_cycle"))
+    assert rows(got, "plan", "billing_cycle", "active_subscriptions") == [("basic", "monthly", 1), ("basic", "yearly", 1)]
