@@ -306,12 +306,19 @@ def arr_trend(terms_mart: DataFrame, plans: DataFrame, start: dt.date, end: dt.d
     return totals.select("day", "plan", F.col("annual").alias("total_arr_dkk"))
 
 
-def terms_as_of(terms: DataFrame, on: dt.date | Column) -> DataFrame:
-    """The contract version in force at ``on`` for each subscription id (NULL one id):
-    among versions filed in or before ``on``'s month, the latest month, then latest
-    update, then latest creation."""
+def terms_as_of(terms: DataFrame, on: dt.date | Column, mode: str = "latest") -> DataFrame:
+    """The contract version in force at ``on`` for each subscription id (NULL one id).
+
+    ``mode="latest"``: among versions filed in or before ``on``'s month, the latest
+    month, then latest update, then latest creation. ``mode="same_month"``: only
+    versions filed in ``on``'s month compete (a subscription without one is absent)."""
     d = date_literal(on)
-    filed = terms.where(F.col("_month") <= F.trunc(d, "month"))
+    if mode == "latest":
+        filed = terms.where(F.col("_month") <= F.trunc(d, "month"))
+    elif mode == "same_month":
+        filed = terms.where(F.col("_month") == F.trunc(d, "month"))
+    else:
+        raise ValueError("mode must be 'latest' or 'same_month'")
     return keep_first(
         filed,
         ["subscription_id"],

@@ -186,6 +186,9 @@ def test_terms_as_of_picks_version_filed_by_month(spark):
     ])
     got = K.terms_as_of(wh.silver_subscription_terms, dt.date(2024, 2, 15))
     assert rows(got, "subscription_id", "status") == [("S1", "active")]
+    assert K.terms_as_of(wh.silver_subscription_terms, dt.date(2024, 2, 15), mode="same_month").count() == 0
+    march = K.terms_as_of(wh.silver_subscription_terms, dt.date(2024, 3, 15), mode="same_month")
+    assert rows(march, "status") == [("cancelled",)]
 
 
 def test_quarterly_invoice_spreads_monthly_amount(spark):
