@@ -19,7 +19,13 @@ from cadence.jobs.common import (
     warehouse,
 )
 from cadence.jobs.warehouse import check_invoices
-from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions, merge_latest, partition_values, refresh_partitions
+from cadence.plans.incremental import (
+    INVOICE_VERSION_ORDER,
+    latest_from_changes,
+    partition_values,
+    record_batch,
+    refresh_partitions,
+)
 from cadence.plans.warehouse import Warehouse
 from cadence.sources.feeds import read_feed
 from cadence.sources.sinks import publish, row_count, write_month_partitioned, write_table
@@ -122,16 +128,17 @@ def build_warehouse(
 
 def upsert_invoices(spark: SparkSession, root: str, target: str = UPSERT_INVOICES_TABLE) -> DataFrame:
     """Keep the latest version of each invoice by merging the invoice feed month by
-    month (ascending) into ``target``; re-sent invoices replace older versions."""
+    month (ascending); re-sent invoices replace older versions.
+
+    Every monthly batch is merged into the change log ``<target>_changes`` (one
+    partition per batch, written once), and the latest version per invoice is then
+    compacted into ``target``: the work grows with the feed, not with feed x batches."""
     raw = read_feed(spark, root, "subscription_invoices")
-    months = partition_values(raw, "month")
-    for i, month in enumerate(months):
-        batch = raw.where(F.col("month") == F.lit(month))
-        if i == 0:
-            write_table(latest_versions(batch, "invoice_id", INVOICE_VERSION_ORDER), target)
-        else:
-            merge_latest(spark, target, batch, "invoice_id", INVOICE_VERSION_ORDER)
-    return spark.table(target).select(*raw.columns)
+    changes = f"{target}_changes"
+    for i, month in enumerate(partition_values(raw, "month")):
+        record_batch(spark, changes, raw.where(F.col("month") == F.lit(month)), month, first=i == 0)
+    merged = latest_from_changes(spark, changes, "invoice_id", INVOICE_VERSION_ORDER)
+    return write_table(merged, target).select(*raw.columns)
 
 
 def refresh_invoice_month(

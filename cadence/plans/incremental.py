@@ -68,3 +68,27 @@ def partition_values(df: DataFrame, col: str) -> list:
 
 def where_equal(col: str, value) -> Column:
     return F.col(col) == F.lit(value)
+
+
+BATCH_COL = "_batch"
+
+
+def record_batch(spark: SparkSession, changes: str, batch: DataFrame, batch_id: str, *, first: bool = False) -> None:
+    """Merge a batch into the change log ``changes`` under ``batch_id``.
+
+    Each batch lands in its own partition and costs only its own size; recording the
+    same batch again replaces that partition, so re-merging is a no-op. ``first``
+    starts a new log (the whole table is replaced)."""
+    rows = batch.withColumn(BATCH_COL, F.lit(batch_id))
+    if first:
+        write_table(rows, changes, BATCH_COL)
+    else:
+        overwrite_partitions(rows, changes, BATCH_COL)
+
+
+def latest_from_changes(
+    spark: SparkSession, changes: str, key: str, order: Sequence[str] = INVOICE_VERSION_ORDER
+) -> DataFrame:
+    """The merged state of a change log: the latest version per key over every
+    recorded batch, whatever order the batches arrived in."""
+    return latest_versions(spark.table(changes).drop(BATCH_COL), key, order)

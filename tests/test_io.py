@@ -117,3 +117,17 @@ def test_measures_on_published_marts_equal_derived(spark, small):
     expected = K.total_arr(derived.mart_subscription_terms, derived.dim_subscription_plan, REPORT_DATE)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert "marts.db" in " ".join(wh.mart_subscription_terms.inputFiles())
+
+
+def test_change_log_is_idempotent_and_order_free(spark, odd):
+    from cadence.plans.incremental import latest_from_changes, record_batch
+
+    raw = read_feed(spark, odd, "subscription_invoices")
+    months = sorted(r[0] for r in raw.select("month").distinct().collect())
+    expected = latest_versions(raw, "invoice_id", INVOICE_VERSION_ORDER)
+    for log, order in (("silver.log_forward", months), ("silver.log_backward", months[::-1])):
+        for i, m in enumerate(order):
+            record_batch(spark, log, raw.where(F.col("month") == m), m, first=i == 0)
+        record_batch(spark, log, raw.where(F.col("month") == order[0]), order[0])
+        got = latest_from_changes(spark, log, "invoice_id").select(*raw.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
