@@ -59,8 +59,11 @@ def spread(df: DataFrame) -> DataFrame:
     A feed stored as one large row group scans as a single task; when the scan yields
     fewer partitions than the cluster has slots, rows are redistributed round-robin.
     An input already split into at least that many partitions (any large feed) is
-    returned unchanged, so no shuffle is added at scale.
+    returned unchanged, so no shuffle is added at scale. Streams are returned
+    unchanged: their micro-batches are split by the source.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -87,3 +87,16 @@ def test_cycle_tables(spark):
     assert one(spark, annual_factor(F.col("x")), value="Annual") == 1
     assert one(spark, annual_factor(F.col("x")), value="quarterly") == 12
     assert one(spark, mrr_units(F.lit(8490), F.col("x")), value="quarterly") == 8490 * 4
+
+
+def test_spread_leaves_streams_and_split_inputs_alone(spark, small):
+    from cadence.operators.shape import spread
+    from cadence.sources.feeds import table_path
+    from cadence.sources.schemas import FEEDS
+
+    stream = spark.readStream.schema(FEEDS["subscription_invoices"].schema).parquet(table_path(small, "subscription_invoices"))
+    assert spread(stream) is stream
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
