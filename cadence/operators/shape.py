@@ -90,14 +90,17 @@ def clean_strings(df: DataFrame, trim: Iterable[str] = (), fill: dict[str, str]
 
 
 def flag_rules(df: DataFrame, rules: dict[str, tuple[Column, str, str]], valid_col: str | None = None) -> DataFrame:
-    """Add one check column per rule, ``name -> (failing_condition, bad_text, good_text)``;
-    a condition that is NULL counts as passing. With ``valid_col``, also add a boolean
-    that is true when no rule fails. All rows are kept."""
-    fails = {name: F.coalesce(cond, F.lit(False)) for name, (cond, _bad, _good) in rules.items()}
-    cols = [F.when(fails[name], F.lit(bad)).otherwise(F.lit(good)).alias(name) for name, (_c, bad, good) in rules.items()]
+    """Add one check column per rule, ``name -> (failing_condition, bad_text, good_text)``,
+    keeping all rows. With ``valid_col``, also add a boolean that is true when no rule
+    fails.
+
+    Conditions must never be NULL: guard them (``c.isNotNull() & ...``) so a value that
+    cannot be shown wrong passes. Left unwrapped, a filter on ``valid_col`` stays a
+    plain predicate on the input columns and reaches the file scan."""
+    cols = [F.when(cond, F.lit(bad)).otherwise(F.lit(good)).alias(name) for name, (cond, bad, good) in rules.items()]
     if valid_col:
         any_fail = None
-        for f in fails.values():
-            any_fail = f if any_fail is None else any_fail | f
+        for cond, _bad, _good in rules.values():
+            any_fail = cond if any_fail is None else any_fail | cond
         cols.append((~any_fail).alias(valid_col))
     return df.select("*", *cols)

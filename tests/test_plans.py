@@ -48,3 +48,13 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_invoice_validity_reaches_the_scan(spark, small):
+    plan = plan_of(revenue.month_end_mrr_by_plan(spark, small))
+    assert "PushedFilters: [Or(IsNull(amount_dkk),In(amount_dkk," in plan
+
+
+def test_scans_read_only_needed_columns(spark, small):
+    plan = plan_of(operations.late_telemetry(spark, small))
+    assert "ReadSchema: struct<event_time:timestamp,received_at_utc:timestamp,day:date>" in plan
