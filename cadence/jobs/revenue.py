@@ -142,3 +142,17 @@ def subscription_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Contracts ending and churning per month and plan, with the ARR churned."""
     wh = warehouse(spark, root)
     return K.subscription_churn_monthly(wh.mart_subscription_terms, wh.dim_subscription_plan)
+
+
+def invoice_payment_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Issued, paid and unpaid invoices and days to pay per month of issue and plan,
+    on the latest version of each invoice."""
+    from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
+
+    latest = latest_versions(warehouse(spark, root).silver_invoices, "invoice_id", INVOICE_VERSION_ORDER)
+    return K.invoice_payment_delay(latest)
+
+
+def plan_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes of each plan and billing cycle from the inferred price history."""
+    return K.plan_price_changes(warehouse(spark, root).dim_subscription_plan)

@@ -52,6 +52,11 @@ def _annual(cycle: str) -> str:
 
 _KEYS = ("job_type", "product_type", "duration_min", "offset_type", "method", "point_type")
 
+#: Order picking the latest version of an invoice: latest update, payment and status,
+#: remaining ties broken by the other columns (silver rows, then raw feed rows).
+_LATEST_SILVER_ORDER = "updated_at DESC NULLS LAST, paid_at DESC NULLS LAST, status DESC NULLS LAST, subscription_id DESC NULLS LAST, vin DESC NULLS LAST, plan DESC NULLS LAST, billing_cycle DESC NULLS LAST, amount_dkk DESC NULLS LAST, currency DESC NULLS LAST, period_start DESC NULLS LAST, period_end DESC NULLS LAST, issue_date DESC NULLS LAST, due_date DESC NULLS LAST, created_at DESC NULLS LAST, source_system DESC NULLS LAST, _month DESC NULLS LAST, _source DESC NULLS LAST, bronze_loaded_at_utc DESC NULLS LAST, loaded_at_utc DESC NULLS LAST, amount_check DESC NULLS LAST, period_check DESC NULLS LAST, valid_subscription_invoice DESC NULLS LAST"
+_LATEST_RAW_ORDER = "updated_at DESC NULLS LAST, paid_at DESC NULLS LAST, status DESC NULLS LAST, subscription_id DESC NULLS LAST, vin DESC NULLS LAST, plan DESC NULLS LAST, billing_cycle DESC NULLS LAST, amount_dkk DESC NULLS LAST, currency DESC NULLS LAST, period_start DESC NULLS LAST, period_end DESC NULLS LAST, issue_date DESC NULLS LAST, due_date DESC NULLS LAST, created_at DESC NULLS LAST, source_system DESC NULLS LAST, month DESC NULLS LAST"
+
 _CTES = {
     "lookup": f"SELECT country_code, {_t('country_name')} AS country_name FROM dim_country",
     "b_dist": f"""SELECT * EXCLUDE (snapshot_month), CAST(snapshot_month || '-01' AS DATE) AS _snapshot_month,
@@ -538,8 +543,8 @@ FROM s_evt WHERE subscription_id IS NOT NULL GROUP BY subscription_id"""
 DEDUP_TELEMETRY_EVENTS_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id
   ORDER BY received_at_utc ASC NULLS LAST, event_time ASC NULLS LAST, payload_raw ASC NULLS LAST) AS rn
   FROM telemetry_machine WHERE event_id IS NOT NULL) WHERE rn = 1"""
-UPSERT_INVOICES_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id
-  ORDER BY updated_at DESC NULLS LAST, paid_at DESC NULLS LAST, status DESC NULLS LAST) AS rn
+UPSERT_INVOICES_SQL = f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id
+  ORDER BY {_LATEST_RAW_ORDER}) AS rn
   FROM subscription_invoices WHERE invoice_id IS NOT NULL) WHERE rn = 1"""
 STREAM_BILLING_EVENTS_SQL = _with("s_evt") + "SELECT DISTINCT * FROM s_evt"
 HOURLY_EVENT_COUNTS_SQL = """SELECT CAST(time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS TIMESTAMP) AS hour,
@@ -557,6 +562,21 @@ SUBSCRIPTION_CHURN_MONTHLY_SQL = _with("m_terms", "g_plan") + f"""SELECT CAST(da
 FROM m_terms t LEFT JOIN g_plan p ON p.subscription_plan_key = t.subscription_plan_key
 WHERE t.end_date IS NOT NULL GROUP BY ALL"""
 
+
+INVOICE_PAYMENT_DELAY_SQL = _with("s_inv") + f""", latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+  PARTITION BY invoice_id ORDER BY {_LATEST_SILVER_ORDER}) AS rn
+  FROM s_inv WHERE invoice_id IS NOT NULL) WHERE rn = 1)
+SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month, plan, count(*) AS invoices, count(paid_at) AS paid_invoices,
+  count(*) FILTER (WHERE paid_at IS NULL) AS unpaid_invoices,
+  avg(datediff('day', issue_date, CAST(timezone('UTC', paid_at) AS DATE))) AS avg_days_to_pay,
+  max(datediff('day', issue_date, CAST(timezone('UTC', paid_at) AS DATE))) AS max_days_to_pay
+FROM latest GROUP BY ALL"""
+PLAN_PRICE_CHANGES_SQL = _with("g_plan") + """SELECT plan, billing_cycle, valid_from, previous_amount_dkk, amount_dkk, currency
+FROM (SELECT *, lag(amount_dkk) OVER w AS previous_amount_dkk, row_number() OVER w AS n FROM g_plan
+      WINDOW w AS (PARTITION BY plan, billing_cycle ORDER BY valid_from ASC NULLS FIRST, amount_dkk ASC NULLS FIRST,
+                   currency ASC NULLS FIRST))
+WHERE n > 1"""
+
 #: Query name -> DuckDB SQL.
 DUCKDB_SQL: dict[str, str] = {
     "load_country_lookup": LOAD_COUNTRY_LOOKUP_SQL,
@@ -587,6 +607,8 @@ DUCKDB_SQL: dict[str, str] = {
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "customer_revenue_monthly": CUSTOMER_REVENUE_MONTHLY_SQL,
     "subscription_churn_monthly": SUBSCRIPTION_CHURN_MONTHLY_SQL,
+    "invoice_payment_delay": INVOICE_PAYMENT_DELAY_SQL,
+    "plan_price_changes": PLAN_PRICE_CHANGES_SQL,
     "dq_primary_key": DQ_PRIMARY_KEY_SQL,
     "dq_row_counts": DQ_ROW_COUNTS_SQL,
     "dq_null_profile": DQ_NULL_PROFILE_SQL,

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.cycles import annual_factor
+from cadence.functions.dates import utc_date
 from cadence.functions.literals import date_literal
 from cadence.operators.calendar import month_ends_in
 from cadence.operators.intervals import daily_interval_totals
@@ -424,3 +425,34 @@ def subscription_churn_monthly(terms_mart: DataFrame, plans: DataFrame) -> DataF
         F.count_if(lost).alias("churned_contracts"),
         F.sum(F.when(lost, F.col("annual"))).alias("churned_arr_dkk"),
     )
+
+
+def invoice_payment_delay(latest_invoices: DataFrame) -> DataFrame:
+    """Payment behaviour per month of issue and plan, on the latest version of each
+    invoice: invoices issued, paid and unpaid, and the average and longest number of
+    days from issue to the UTC payment day."""
+    days = F.datediff(utc_date("paid_at"), F.col("issue_date"))
+    return latest_invoices.groupBy(F.trunc("issue_date", "month").alias("month"), "plan").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count("paid_at").alias("paid_invoices"),
+        F.count_if(F.col("paid_at").isNull()).alias("unpaid_invoices"),
+        F.avg(days).alias("avg_days_to_pay"),
+        F.max(days).cast("long").alias("max_days_to_pay"),
+    )
+
+
+def plan_price_changes(plans: DataFrame) -> DataFrame:
+    """Each price version of a (plan, billing cycle) after its first, with the amount
+    of the version before it (versions ordered by start, amount and currency).
+
+    The window runs over the plan dimension, one row per price version."""
+    w = Window.partitionBy("plan", "billing_cycle").orderBy(
+        F.col("valid_from").asc_nulls_first(), F.col("amount_dkk").asc_nulls_first(), F.col("currency").asc_nulls_first()
+    )
+    ordered = plans.select(
+        "plan", "billing_cycle", "valid_from", "amount_dkk", "currency",
+        F.lag("amount_dkk").over(w).alias("previous_amount_dkk"), F.row_number().over(w).alias("__n"),
+    )
+    return ordered.where(F.col("__n") > 1).select(
+        "plan", "billing_cycle", "valid_from", "previous_amount_dkk", "amount_dkk", "currency"
+    )
