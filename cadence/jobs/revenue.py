@@ -156,3 +156,12 @@ def invoice_payment_delay(spark: SparkSession, root: str) -> DataFrame:
 def plan_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price changes of each plan and billing cycle from the inferred price history."""
     return K.plan_price_changes(warehouse(spark, root).dim_subscription_plan)
+
+
+def open_invoices_month_end(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Unpaid invoices, their amount and overdue count at each month-end, per plan,
+    on the latest version of each invoice."""
+    from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
+
+    latest = latest_versions(warehouse(spark, root).silver_invoices, "invoice_id", INVOICE_VERSION_ORDER)
+    return K.open_invoices_month_end(latest, as_of)

@@ -577,6 +577,16 @@ FROM (SELECT *, lag(amount_dkk) OVER w AS previous_amount_dkk, row_number() OVER
                    currency ASC NULLS FIRST))
 WHERE n > 1"""
 
+OPEN_INVOICES_MONTH_END_SQL = _with("s_inv") + f""", latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+  PARTITION BY invoice_id ORDER BY {_LATEST_SILVER_ORDER}) AS rn FROM s_inv WHERE invoice_id IS NOT NULL) WHERE rn = 1),
+ends AS (SELECT CAST(least(last_day(m), {_AS_OF}) AS DATE) AS e
+  FROM (SELECT unnest(generate_series(DATE '2000-01-01', {_AS_OF}, INTERVAL 1 MONTH)) AS m))
+SELECT ends.e AS month_end, l.plan, count(*) AS open_invoices, CAST(sum(l.amount_dkk) AS BIGINT) AS open_amount_dkk,
+  count(*) FILTER (WHERE l.due_date < ends.e) AS overdue_invoices
+FROM ends JOIN latest l ON l.issue_date <= ends.e
+  AND (l.paid_at IS NULL OR CAST(timezone('UTC', l.paid_at) AS DATE) > ends.e)
+GROUP BY ALL"""
+
 #: Query name -> DuckDB SQL.
 DUCKDB_SQL: dict[str, str] = {
     "load_country_lookup": LOAD_COUNTRY_LOOKUP_SQL,
@@ -609,6 +619,7 @@ DUCKDB_SQL: dict[str, str] = {
     "subscription_churn_monthly": SUBSCRIPTION_CHURN_MONTHLY_SQL,
     "invoice_payment_delay": INVOICE_PAYMENT_DELAY_SQL,
     "plan_price_changes": PLAN_PRICE_CHANGES_SQL,
+    "open_invoices_month_end": OPEN_INVOICES_MONTH_END_SQL,
     "dq_primary_key": DQ_PRIMARY_KEY_SQL,
     "dq_row_counts": DQ_ROW_COUNTS_SQL,
     "dq_null_profile": DQ_NULL_PROFILE_SQL,

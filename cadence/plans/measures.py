@@ -456,3 +456,23 @@ def plan_price_changes(plans: DataFrame) -> DataFrame:
     return ordered.where(F.col("__n") > 1).select(
         "plan", "billing_cycle", "valid_from", "previous_amount_dkk", "amount_dkk", "currency"
     )
+
+
+def open_invoices_month_end(latest_invoices: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
+    """Invoices issued but not yet paid at each month-end up to ``as_of`` (the last
+    month closes at ``as_of``), per plan: how many, their amount, and how many were
+    past their due date. An invoice is open at ``e`` when it was issued on or before
+    ``e`` and is unpaid, or paid (UTC day) after ``e``. Each invoice expands only to the
+    month-ends it stays open."""
+    cut = date_literal(as_of)
+    paid_day = utc_date("paid_at")
+    last_open = F.least(F.coalesce(F.date_sub(paid_day, 1), cut), cut)
+    ends = month_ends_in(F.col("issue_date"), last_open, cap=cut)
+    exploded = latest_invoices.where(F.col("issue_date").isNotNull()).select(
+        "plan", "amount_dkk", "due_date", F.explode(ends).alias("month_end")
+    )
+    return exploded.groupBy("month_end", "plan").agg(
+        F.count(F.lit(1)).alias("open_invoices"),
+        F.sum("amount_dkk").alias("open_amount_dkk"),
+        F.count_if(F.col("due_date") < F.col("month_end")).alias("overdue_invoices"),
+    )
