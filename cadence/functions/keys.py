@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Text that stands for a NULL part when hashing a key (the dbt-utils convention, so
-#: keys equal those of warehouses built with that macro).
+#: Text that stands for a NULL part when hashing a key: the common surrogate-key
+#: convention, so keys equal those of warehouses that already use it.
 NULL_KEY_TOKEN = "_dbt_utils_surrogate_key_null_"
 
 
