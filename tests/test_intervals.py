@@ -79,3 +79,24 @@ def test_position_in_group_equals_sorted_numbering(spark, rows):
         for i, (_, _, oid) in enumerate(sorted(members), start=1):
             expected[oid] = i
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 800), st.integers(-40, 500)), min_size=1, max_size=20), st.integers(0, 900))
+def test_month_ends_in_matches_calendar(spark, spans, cap_days):
+    from cadence.operators.calendar import month_ends_in
+
+    cap = BASE + dt.timedelta(days=cap_days)
+    data = [(BASE + dt.timedelta(days=s), BASE + dt.timedelta(days=s + n)) for s, n in spans]
+    df = spark.createDataFrame(data, "lo date, hi date")
+    got = [r.e for r in df.select(month_ends_in(F.col("lo"), F.col("hi"), cap=F.lit(cap)).alias("e")).collect()]
+    for (lo, hi), ends in zip(data, got):
+        expected = []
+        d = lo.replace(day=1)
+        while d <= hi:
+            nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            e = min(nxt - dt.timedelta(days=1), cap)
+            if lo <= e <= hi:
+                expected.append(e)
+            d = nxt
+        assert ends == expected
