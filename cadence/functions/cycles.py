@@ -36,3 +36,25 @@ def annual_factor(cycle: Column | str, annual: tuple[str, ...] = ANNUAL_CYCLES)
     """1 for cycles billed yearly (compared lower-cased), else 12."""
     c = F.col(cycle) if isinstance(cycle, str) else cycle
     return F.when(F.lower(c).isin(*annual), F.lit(1)).otherwise(F.lit(12))
+
+
+#: Lower-cased cycle -> invoices per year, counting quarterly invoices four times.
+#: Pass it as ``factors`` to the ARR measures for cycle-aware annualisation.
+CYCLE_AWARE_ANNUAL_FACTORS: Mapping[str, int] = {
+    "monthly": 12, "month": 12, "quarterly": 4, "quarter": 4, "annual": 1, "yearly": 1, "year": 1,
+}
+
+
+def annualise(amount: Column, cycle: Column | str, factors: Mapping[str, int] | None = None, default: int = 12) -> Column:
+    """``amount`` times the number of invoices per year of its cycle.
+
+    Without ``factors`` yearly cycles count once and every other cycle twelve times
+    (:func:`annual_factor`); with a table such as :data:`CYCLE_AWARE_ANNUAL_FACTORS`
+    the lower-cased cycle is looked up, unknown cycles counting ``default`` times."""
+    if factors is None:
+        return amount * annual_factor(cycle)
+    c = F.lower(F.col(cycle) if isinstance(cycle, str) else cycle)
+    expr = None
+    for name, f in factors.items():
+        expr = F.when(c == name, F.lit(f)) if expr is None else expr.when(c == name, F.lit(f))
+    return amount * expr.otherwise(F.lit(default))

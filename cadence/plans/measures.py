@@ -22,7 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.cycles import annual_factor
+from collections.abc import Mapping
+
+from cadence.functions.cycles import annual_factor, annualise
 from cadence.functions.dates import utc_date
 from cadence.functions.literals import date_literal
 from cadence.operators.calendar import month_ends_in
@@ -139,11 +141,14 @@ def new_arr_first_invoice(invoices_mart: DataFrame) -> DataFrame:
     )
 
 
-def arr_from_invoices(invoices_mart: DataFrame, by: Sequence[str] = ("plan",)) -> DataFrame:
+def arr_from_invoices(
+    invoices_mart: DataFrame, by: Sequence[str] = ("plan",), factors: Mapping[str, int] | None = None
+) -> DataFrame:
     """Annualised invoiced revenue per month of period start (and ``by`` columns):
     yearly invoices count once, every other cycle twelve times (quarterly included,
-    which overstates it threefold; see the month-end snapshot for cycle-aware ARR)."""
-    annual = F.col("amount_dkk") * annual_factor("billing_cycle")
+    which overstates it threefold). Pass ``factors=CYCLE_AWARE_ANNUAL_FACTORS`` for
+    cycle-aware annualisation."""
+    annual = annualise(F.col("amount_dkk"), "billing_cycle", factors)
     return invoices_mart.groupBy(_month_of("period_start").alias("month"), *by).agg(
         F.sum(annual).cast("long").alias("arr_dkk")
     )
@@ -231,20 +236,27 @@ def active_on(terms_mart: DataFrame, on: dt.date | Column) -> DataFrame:
     return terms_mart.where((F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") >= d)))
 
 
-def priced_by_plan_key(terms: DataFrame, plans: DataFrame) -> DataFrame:
+def priced_by_plan_key(terms: DataFrame, plans: DataFrame, factors: Mapping[str, int] | None = None) -> DataFrame:
     """Contract rows left-joined to plan versions on the plan key (one row per match),
-    with ``annual`` = the version's amount annualised by the contract's cycle."""
+    with ``annual`` = the version's amount annualised by the contract's cycle (yearly
+    once, any other cycle twelve times, unless a cycle table ``factors`` is given)."""
     p = plans.select(F.col("subscription_plan_key").alias("__pk"), F.col("amount_dkk").alias("__price"))
     joined = terms.join(p, terms["subscription_plan_key"] == F.col("__pk"), "left")
-    return joined.withColumn("annual", (F.col("__price") * annual_factor("billing_cycle")).cast("long")).drop(
+    return joined.withColumn("annual", annualise(F.col("__price"), "billing_cycle", factors).cast("long")).drop(
         "__pk", "__price"
     )
 
 
-def total_arr(terms_mart: DataFrame, plans: DataFrame, on: dt.date | Column, by: Sequence[str] = ("plan",)) -> DataFrame:
+def total_arr(
+    terms_mart: DataFrame,
+    plans: DataFrame,
+    on: dt.date | Column,
+    by: Sequence[str] = ("plan",),
+    factors: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Point-in-time ARR by plan: contracts active on ``on`` (any status, every row),
     priced by their plan version key; NULL for a plan with no priced row."""
-    priced = priced_by_plan_key(active_on(terms_mart, on), plans)
+    priced = priced_by_plan_key(active_on(terms_mart, on), plans, factors)
     return priced.groupBy(*by).agg(F.sum("annual").alias("total_arr_dkk"))
 
 

@@ -278,3 +278,11 @@ def test_measures_slice_by_other_columns(spark):
     )
     got = K.active_subscriptions(wh.mart_subscription_terms, dt.date(2024, 6, 30), by=("plan", "billing_cycle"))
     assert rows(got, "plan", "billing_cycle", "active_subscriptions") == [("basic", "monthly", 1), ("basic", "yearly", 1)]
+
+
+def test_cycle_aware_table_annualises_quarterly_by_four(spark):
+    from cadence.functions.cycles import CYCLE_AWARE_ANNUAL_FACTORS
+
+    wh = warehouse(spark, subscription_invoices=[invoice("I1", "S1", "2024-01-01", "2024-03-31", 8490, cycle="quarterly")])
+    assert rows(K.arr_from_invoices(wh.mart_invoices), "arr_dkk") == [(101_880,)]
+    assert rows(K.arr_from_invoices(wh.mart_invoices, factors=CYCLE_AWARE_ANNUAL_FACTORS), "arr_dkk") == [(33_960,)]
