@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.storage import settle
 from cadence.llm.words import Words, blocks, hash_runs, mix
 
 #: Difference covers: every residue modulo the period is a difference of two members.
@@ -129,11 +130,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed", "row_key", "spots")
     schema = docs.schema
-    # Both joins read the same shuffle of the texts.
     keyed = docs.withColumn("row_key", F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]))
     anchors = keyed.select("row_key", "text").mapInArrow(partial(_anchors, length=length), FOUND)
-    near = keyed.join(_found_again(anchors), "row_key", "left")
+    near = keyed.select("row_key", "text").join(settle(_found_again(anchors)), "row_key")
     windows = near.mapInArrow(partial(_windows, length=length), FOUND)
-    marked = keyed.join(_found_again(windows), "row_key", "left")
+    marked = keyed.join(settle(_found_again(windows)), "row_key", "left")
     result = schema.add("n_words", "long").add("n_removed", "long")
     return marked.mapInArrow(partial(_cut, length=length), result)
