@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import mixing, near_dedup, packing, quality, repeats
+from cadence.llm import chat, language, licences, mixing, near_dedup, nearest, packing, quality, repeats, vector_links
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +57,35 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     section in one language the path."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     return quality.judge(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among vectors of one label, by a cosine of 0.93 or more:
+    ``vec_id, n_links, component_id, kept``."""
+    return vector_links.link_vectors(_table(spark, root, "embeddings"), cosine=0.93)
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every vector whose id is divisible by 100."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest.nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired, as one text."""
+    return chat.format_chats(_table(spark, root, "conversations"))
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them: ``doc_id, held_out,
+    lang_pred, score``."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = language.identify_languages(docs, ~held_out, path)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their place and how fully they match."""
+    return licences.find_licences(_table(spark, root, "documents"))

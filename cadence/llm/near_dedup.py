@@ -21,18 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.block_join import block_pairs
 from cadence.llm.components import connected_components
 from cadence.llm.storage import settle
-from cadence.llm.words import Words, blocks, hash_runs, mix
+from cadence.llm.words import LOWER, Words, blocks, hash_runs, mix
 
-BANDS, ROWS, BITS = 32, 6, 2
-MINIMA = BANDS * ROWS
+#: Minima per text, of which the first BANDS * ROWS also make bands; bits kept of each.
+MINIMA, BANDS, ROWS, BITS = 512, 32, 6, 2
+#: Members of a bucket that are compared with as many others at a time.
+BLOCK = 1_000
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's shingles."""
-    words = Words(texts, lower=True)
+    words = Words(texts, LOWER)
     hashes, counts = words.hashes(), words.counts()
     at = np.flatnonzero(words.rooms() >= width)
     runs, first = hash_runs(hashes, at, width), np.searchsorted(at, words.first)
@@ -46,8 +49,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(factors), 2**32 - 1, np.uint32)
-    for k in range(0, len(low), 512):
-        np.minimum(least, (low[k : k + 512, None] * factors + shifts).min(axis=0), out=least)
+    for k in range(0, len(low), 256):
+        np.minimum(least, (low[k : k + 256, None] * factors + shifts).min(axis=0), out=least)
     return least
 
 
@@ -64,7 +67,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         seen = mix(minima.astype(np.uint64))
         bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
-            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + seen[:, k::ROWS])
+            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + seen[:, k : BANDS * ROWS : ROWS])
         planes = [np.packbits((seen >> np.uint64(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in range(BITS)]
         lists = [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (bands.view(np.int64), np.hstack(planes))]
         yield pa.RecordBatch.from_arrays(
@@ -92,20 +95,37 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
 
-def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose full sets reach the threshold, after the estimate has ruled out the rest."""
-    least = percent / 100
-    # Five standard deviations of the estimate at the threshold.
-    agree = least + (1 - least) * 2.0**-BITS
-    least -= 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - 2.0**-BITS)
-    for side in "ab":
-        pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    close = settle(pairs.where(estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= least).select("a", "b"))
+def least_estimate(percent: int) -> float:
+    """An estimate that a pair at the threshold exceeds: four standard deviations below it."""
+    least, chance = percent / 100, 2.0**-BITS
+    agree = least + (1 - least) * chance
+    return least - 4 * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - chance)
+
+
+def _across(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of a block that are in different components and may reach the threshold."""
+    chance, words = 2.0**-BITS, MINIMA // 64
+    most = MINIMA * (1 - chance - least * (1 - chance))  # differing minima
+    for batch in batches:
+        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+            (a, part_a, x), (b, part_b, y) = (
+                (side.values.field("node").to_numpy(), side.values.field("part").to_numpy(), side.values.field("signature").flatten().to_numpy().view(np.uint64).reshape(-1, BITS * words))
+                for side in (left, right)
+            )
+            differ = np.zeros((len(a), len(b)), np.int64)
+            for w in range(words):
+                differ += np.bitwise_count(reduce(np.bitwise_or, (x[:, None, p * words + w] ^ y[:, p * words + w] for p in range(BITS))))
+            i, j = np.nonzero((differ <= most) & (part_a[:, None] < part_b))
+            yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a[i], b[j])), "b": pa.array(np.maximum(a[i], b[j]))})
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` whose full sets reach the threshold."""
     for side in "ba":
-        close = close.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    return close.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return pairs.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -116,8 +136,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``percent`` or more, and ``component_id`` is the smallest id that links reach. Null texts
     and texts without words have no shingles and link with nothing. Rows that share an id
     count as one document; a row without id stays alone, with a null ``component_id``, and is
-    kept. A pair just at 80 % is missed by every band with a probability of 6 in 100,000,
-    one at 85 % with 1 in 10 million.
+    kept. A pair just at 80 % is missed by the bands or the estimate with a
+    probability of 1 in 10,000, a closer one far less often.
     """
     texts = docs.select("doc_id", "text")
     profile = settle(texts.mapInArrow(partial(_profiles, width=width), PROFILE))
@@ -131,20 +151,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowded = members.select(F.col("node").alias("doc_id")).distinct()
     sets = settle(texts.join(crowded, "doc_id").mapInArrow(partial(_sets, width=width), "node long, shingles array<long>").dropDuplicates(["node"]))
 
-    tried = settle(members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
-    links = settle(_linked(tried, classes, sets, percent))
-    roots = connected_components(links)
+    tried = members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    for side in "ab":
+        tried = tried.join(classes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    estimate = estimated_similarity(F.col("signature_a"), F.col("signature_b"))
+    tried = settle(tried.where(estimate >= least_estimate(percent)).select("a", "b"))
+    roots = connected_components(settle(_linked(tried, sets, percent)))
 
-    # Buckets that still hold several components: their members are compared across them.
+    # Buckets that still hold several components: their members are compared in blocks.
     placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("part"))
     apart = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-    placed = settle(placed.join(apart.select("band"), "band"))
-    parts = placed.select("band", "part").distinct()
-    across = parts.toDF("band", "part_a").join(parts.toDF("band", "part_b"), "band").where("part_a < part_b")
-    across = across.join(placed.toDF("band", "a", "part_a"), ["band", "part_a"]).join(placed.toDF("band", "b", "part_b"), ["band", "part_b"])
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _linked(across.join(tried, ["a", "b"], "left_anti"), classes, sets, percent)
-    roots = connected_components(roots.toDF("a", "b").union(more))
+    placed = settle(placed.join(apart.select("band"), "band").join(classes.select("node", "signature"), "node"))
+    across = block_pairs(placed, placed, ["band"], BLOCK, BLOCK).mapInArrow(partial(_across, least=least_estimate(percent)), "a long, b long")
+    across = settle(across.distinct().join(tried, ["a", "b"], "left_anti"))
+    roots = connected_components(roots.toDF("a", "b").union(_linked(across, sets, percent)))
 
     placed = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("found"))
     result = profile.join(settle(placed), same, "left")

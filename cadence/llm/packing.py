@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
-from cadence.llm.words import blocks, hash_spans, text_buffer
+from cadence.llm.words import Slots, blocks, hash_spans, text_buffer
 
 END_ID = 2
 #: Sequences filled to this share are done.
@@ -51,13 +51,13 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.met, self.place = Slots(), np.zeros(0, np.int64)
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: np.ndarray, units: list[str]) -> None:
+    def _learn(self, units: list[str]) -> None:
         """Encode units, most of them as lines of longer texts: a line end is a token of its
         own between visible characters, so the ids fall apart there again."""
         plain = np.array(["\n" not in u and (u[-1].isalnum() or "!" <= u[-1] <= "~") for u in units])
@@ -68,12 +68,11 @@ class Encoder:
         breaks = np.flatnonzero(ids == self.line_end[0])
         alone = self._encoded(others)
         sizes = np.concatenate([np.diff(breaks, prepend=-1) - 1, [len(x) for x in alone]]).astype(np.int64)
-        slots = np.empty(len(units), np.int64)
-        slots[np.argsort(~plain, kind="stable")] = len(self.begin) - 1 + np.arange(len(units))
+        place = np.empty(len(units), np.int64)
+        place[np.argsort(~plain, kind="stable")] = len(self.begin) - 1 + np.arange(len(units))
+        self.place = np.concatenate([self.place, place])
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, np.delete(ids, breaks), *alone])
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by END_ID, and where each text begins (and the end)."""
@@ -84,14 +83,13 @@ class Encoder:
         starts = np.flatnonzero(opens[: len(data)])
         ends = np.append(starts[1:], len(data))[: len(starts)]
         keys, where, unit = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
+        if len(self.place) > REMEMBERED:
             self._forget()
-        found = np.searchsorted(self.keys, keys)
-        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[found] != keys) if len(self.keys) else np.arange(len(keys))
+        numbers, new = self.met.number(keys)
         if len(new):
             whole, spans = data.tobytes(), zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
-            self._learn(keys[new], [whole[a:b].decode() for a, b in spans])
-        slot = self.slots[np.searchsorted(self.keys, keys)][unit]
+            self._learn([whole[a:b].decode() for a, b in spans])
+        slot = self.place[numbers][unit]
         sizes = self.begin[slot + 1] - self.begin[slot]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.begin[slot] - total[:-1], sizes) + np.arange(total[-1])]

@@ -7,7 +7,7 @@ depend on how many rows a batch holds; only one text has to fit whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +69,14 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
 class Words:
     """Words of a slice of texts, as byte spans of ``data``.
 
-    Text i has the bytes at[i]:at[i+1] and the words first[i]:first[i+1].
+    Text i has the bytes at[i]:at[i+1] and the words first[i]:first[i+1]. ``table`` replaces
+    each byte by another first, such as LOWER for ASCII letters in lower case.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         self.data, self.at = text_buffer(texts)
-        if lower:
-            self.data = LOWER[self.data]
+        if table is not None:
+            self.data = table[self.data]
         solid = ~SPACE[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.at] = True
@@ -102,12 +103,17 @@ class Words:
         return np.repeat(self.first[1:], self.counts()) - np.arange(len(self.starts))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte span, from running sums over the whole buffer."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes byte spans of a buffer, each from two running sums over it."""
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODE[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte span."""
+    return span_hasher(data)(starts, ends)
 
 
 def hash_runs(hashes: np.ndarray, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -117,3 +123,21 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, length: int, seed: int = 0
     for k in range(length):
         out = out * factor + hashes[starts + k]
     return mix(out)
+
+
+class Slots:
+    """Running numbers of hashes met so far, so that work on equal spans is done once."""
+
+    def __init__(self) -> None:
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def number(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of distinct sorted hashes, and which of them are new (numbered on in order)."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        new = np.flatnonzero(~known)
+        numbers = len(self.keys) + np.arange(len(new))
+        self.keys, self.slots = np.insert(self.keys, at[new], keys[new]), np.insert(self.slots, at[new], numbers)
+        return self.slots[np.searchsorted(self.keys, keys)], new
