@@ -21,9 +21,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+#: Follows the document when it is parsed, to tell that nothing else did.
+_END = "end of document"
+
+#: An innermost object or array that is a value.
+_NESTED = r"(?<=[:,\[])\s*+[\{\[][^\{\}\[\]]*+[\}\]]"
+
+
 def parse_document(raw: Column | str) -> Column:
-    """Variant of the JSON text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_c(raw))
+    """Variant of the JSON text, NULL when the text is NULL or not valid JSON.
+
+    The parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first of two array elements, and counts only if the second one is found.
+    An object that repeats a key is taken as not valid, since its value is ambiguous."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(raw), F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_is_object(raw: Column | str, doc: Column | None = None) -> Column:
@@ -58,7 +71,9 @@ def json_scalar_text(raw: Column | str, key: str, field: Column, kind: Column) -
     pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
     value = F.try_variant_get(field, "$", "double")
     as_text = F.try_variant_get(field, "$", "string")
-    first = F.regexp_extract(r, pattern, 1)
+    # Keys of nested values may have the same name; two levels of them are taken out.
+    outer = F.regexp_replace(F.regexp_replace(r, _NESTED, " null"), _NESTED, " null")
+    first = F.regexp_extract(outer, pattern, 1)
     any_match = F.try_element_at(
         F.filter(F.regexp_extract_all(r, F.lit(pattern), 1), lambda t: t.try_cast("double") == value), F.lit(1)
     )

@@ -15,6 +15,7 @@ from cadence.jobs.common import (
     warehouse,
 )
 from cadence.plans import measures as K
+from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
 
 
 def daily_mrr_total(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -135,20 +136,21 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Equipment and subscription revenue per customer and month."""
-    return K.customer_revenue_monthly(warehouse(spark, root).mart_total_revenue)
+    wh = warehouse(spark, root)
+    order = ("updated_at", "paid_at", "status", "amount_dkk", "customer_key")
+    return K.customer_revenue_monthly(wh.mart_sell_out, latest_versions(wh.mart_invoices_latest_owner, "invoice_id", order))
 
 
-def subscription_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+def subscription_churn_monthly(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Contracts ending and churning per month and plan, with the ARR churned."""
-    wh = warehouse(spark, root)
-    return K.subscription_churn_monthly(wh.mart_subscription_terms, wh.dim_subscription_plan)
+    order = ("_month", "updated_at", "status", "end_date", "plan", "billing_cycle", "plan_amount_dkk")
+    terms = latest_versions(warehouse(spark, root).mart_subscription_terms, "subscription_id", order)
+    return K.subscription_churn_monthly(terms, as_of)
 
 
 def invoice_payment_delay(spark: SparkSession, root: str) -> DataFrame:
     """Issued, paid and unpaid invoices and days to pay per month of issue and plan,
     on the latest version of each invoice."""
-    from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
-
     latest = latest_versions(warehouse(spark, root).silver_invoices, "invoice_id", INVOICE_VERSION_ORDER)
     return K.invoice_payment_delay(latest)
 
@@ -161,7 +163,5 @@ def plan_price_changes(spark: SparkSession, root: str) -> DataFrame:
 def open_invoices_month_end(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unpaid invoices, their amount and overdue count at each month-end, per plan,
     on the latest version of each invoice."""
-    from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
-
     latest = latest_versions(warehouse(spark, root).silver_invoices, "invoice_id", INVOICE_VERSION_ORDER)
     return K.open_invoices_month_end(latest, as_of)

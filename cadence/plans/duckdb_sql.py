@@ -550,17 +550,22 @@ STREAM_BILLING_EVENTS_SQL = _with("s_evt") + "SELECT DISTINCT * FROM s_evt"
 HOURLY_EVENT_COUNTS_SQL = """SELECT CAST(time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS TIMESTAMP) AS hour,
   event_type, count(*) AS events FROM telemetry_machine GROUP BY ALL"""
 
-CUSTOMER_REVENUE_MONTHLY_SQL = _with("m_rev") + """SELECT customer_key, CAST(date_trunc('month', revenue_date) AS DATE) AS month,
-  CAST(sum(revenue_dkk) FILTER (WHERE revenue_source = 'sell_out') AS BIGINT) AS sell_out_dkk,
-  CAST(sum(revenue_dkk) FILTER (WHERE revenue_source = 'subscription') AS BIGINT) AS subscription_dkk,
-  CAST(sum(revenue_dkk) AS BIGINT) AS revenue_dkk, count(*) AS ledger_rows
-FROM m_rev GROUP BY ALL"""
-SUBSCRIPTION_CHURN_MONTHLY_SQL = _with("m_terms", "g_plan") + f"""SELECT CAST(date_trunc('month', t.end_date) AS DATE) AS month, t.plan,
-  count(*) AS ended_contracts,
+CUSTOMER_REVENUE_MONTHLY_SQL = _with("m_sell", "m_inv_latest") + """, once AS (SELECT * FROM (SELECT *, row_number() OVER (
+  PARTITION BY invoice_id ORDER BY updated_at DESC NULLS LAST, paid_at DESC NULLS LAST, status DESC NULLS LAST,
+    amount_dkk DESC NULLS LAST, customer_key DESC NULLS LAST) AS rn FROM m_inv_latest WHERE invoice_id IS NOT NULL) WHERE rn = 1),
+ledger AS (SELECT contract_date AS d, customer_key, product_list_price_dkk AS sold, NULL AS billed FROM m_sell
+  UNION ALL SELECT CAST(timezone('UTC', paid_at) AS DATE), customer_key, NULL, amount_dkk FROM once)
+SELECT customer_key, CAST(date_trunc('month', d) AS DATE) AS month, CAST(sum(sold) AS BIGINT) AS sell_out_dkk,
+  CAST(sum(billed) AS BIGINT) AS subscription_dkk, CAST(sum(coalesce(sold, billed)) AS BIGINT) AS revenue_dkk, count(*) AS ledger_rows
+FROM ledger GROUP BY ALL"""
+SUBSCRIPTION_CHURN_MONTHLY_SQL = _with("m_terms") + f""", once AS (SELECT * FROM (SELECT *, row_number() OVER (
+  PARTITION BY subscription_id ORDER BY _month DESC NULLS LAST, updated_at DESC NULLS LAST, status DESC NULLS LAST,
+    end_date DESC NULLS LAST, plan DESC NULLS LAST, billing_cycle DESC NULLS LAST, plan_amount_dkk DESC NULLS LAST) AS rn
+  FROM m_terms WHERE subscription_id IS NOT NULL) WHERE rn = 1)
+SELECT CAST(date_trunc('month', t.end_date) AS DATE) AS month, t.plan, count(*) AS ended_contracts,
   count(*) FILTER (WHERE lower(t.status) IN ('cancelled', 'churned')) AS churned_contracts,
-  CAST(sum(p.amount_dkk * {_annual('t.billing_cycle')}) FILTER (WHERE lower(t.status) IN ('cancelled', 'churned')) AS BIGINT) AS churned_arr_dkk
-FROM m_terms t LEFT JOIN g_plan p ON p.subscription_plan_key = t.subscription_plan_key
-WHERE t.end_date IS NOT NULL GROUP BY ALL"""
+  CAST(sum(t.plan_amount_dkk * {_annual('t.billing_cycle')}) FILTER (WHERE lower(t.status) IN ('cancelled', 'churned')) AS BIGINT) AS churned_arr_dkk
+FROM once t WHERE t.end_date <= {_AS_OF} GROUP BY ALL"""
 
 
 INVOICE_PAYMENT_DELAY_SQL = _with("s_inv") + f""", latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
@@ -572,10 +577,9 @@ SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month, plan, count(*) AS
   max(datediff('day', issue_date, CAST(timezone('UTC', paid_at) AS DATE))) AS max_days_to_pay
 FROM latest GROUP BY ALL"""
 PLAN_PRICE_CHANGES_SQL = _with("g_plan") + """SELECT plan, billing_cycle, valid_from, previous_amount_dkk, amount_dkk, currency
-FROM (SELECT *, lag(amount_dkk) OVER w AS previous_amount_dkk, row_number() OVER w AS n FROM g_plan
-      WINDOW w AS (PARTITION BY plan, billing_cycle ORDER BY valid_from ASC NULLS FIRST, amount_dkk ASC NULLS FIRST,
-                   currency ASC NULLS FIRST))
-WHERE n > 1"""
+FROM (SELECT *, lag(amount_dkk) OVER (PARTITION BY plan, billing_cycle, currency
+        ORDER BY valid_from ASC NULLS FIRST, amount_dkk) AS previous_amount_dkk FROM g_plan WHERE amount_dkk IS NOT NULL)
+WHERE previous_amount_dkk <> amount_dkk"""
 
 OPEN_INVOICES_MONTH_END_SQL = _with("s_inv") + f""", latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
   PARTITION BY invoice_id ORDER BY {_LATEST_SILVER_ORDER}) AS rn FROM s_inv WHERE invoice_id IS NOT NULL) WHERE rn = 1),
@@ -583,7 +587,7 @@ ends AS (SELECT CAST(least(last_day(m), {_AS_OF}) AS DATE) AS e
   FROM (SELECT unnest(generate_series(DATE '2000-01-01', {_AS_OF}, INTERVAL 1 MONTH)) AS m))
 SELECT ends.e AS month_end, l.plan, count(*) AS open_invoices, CAST(sum(l.amount_dkk) AS BIGINT) AS open_amount_dkk,
   count(*) FILTER (WHERE l.due_date < ends.e) AS overdue_invoices
-FROM ends JOIN latest l ON l.issue_date <= ends.e
+FROM ends JOIN latest l ON l.issue_date <= ends.e AND coalesce(lower(trim(l.status)) <> 'void', TRUE)
   AND (l.paid_at IS NULL OR CAST(timezone('UTC', l.paid_at) AS DATE) > ends.e)
 GROUP BY ALL"""
 

@@ -30,7 +30,7 @@ from cadence.functions.literals import date_literal
 from cadence.operators.calendar import month_ends_in
 from cadence.operators.intervals import daily_interval_totals
 from cadence.operators.top import keep_first
-from cadence.plans.marts import active_invoice_rows, mrr_units
+from cadence.plans.marts import active_invoice_rows, mart_total_revenue, mrr_units
 
 #: First month of the month-end ARR snapshot calendar.
 SNAPSHOT_START = dt.date(2020, 1, 1)
@@ -408,15 +408,16 @@ def revenue_reconciliation(revenue: DataFrame, sell_out_mart: DataFrame, invoice
     )
 
 
-def customer_revenue_monthly(revenue: DataFrame) -> DataFrame:
-    """Equipment and subscription revenue per customer and month from the ledger.
+def customer_revenue_monthly(sell_out_mart: DataFrame, latest_invoices: DataFrame) -> DataFrame:
+    """Equipment and subscription revenue per customer and month.
 
-    One row per (customer_key, month of revenue_date), NULL a value for either:
-    ``sell_out_dkk`` and ``subscription_dkk`` sum each source (NULL when the source has
-    no amount that month), ``revenue_dkk`` sums both, ``ledger_rows`` counts rows."""
-    src = F.col("revenue_source")
-    amount = F.col("revenue_dkk")
-    return revenue.groupBy("customer_key", F.trunc("revenue_date", "month").alias("month")).agg(
+    Sales count at list price in their contract month. ``latest_invoices`` holds each valid
+    invoice once, with its machine's latest owner, and counts in the month of its UTC
+    payment day (NULL when unpaid). ``sell_out_dkk`` and ``subscription_dkk`` are NULL when a
+    month has no such amount; ``ledger_rows`` counts sales and invoices."""
+    ledger = mart_total_revenue(sell_out_mart, latest_invoices)
+    src, amount = F.col("revenue_source"), F.col("revenue_dkk")
+    return ledger.groupBy("customer_key", F.trunc("revenue_date", "month").alias("month")).agg(
         F.sum(F.when(src == "sell_out", amount)).alias("sell_out_dkk"),
         F.sum(F.when(src == "subscription", amount)).alias("subscription_dkk"),
         F.sum(amount).alias("revenue_dkk"),
@@ -424,15 +425,16 @@ def customer_revenue_monthly(revenue: DataFrame) -> DataFrame:
     )
 
 
-def subscription_churn_monthly(terms_mart: DataFrame, plans: DataFrame) -> DataFrame:
-    """Contracts ending per month of their end date and plan, and how many of them were
-    cancelled or churned, with the annualised plan price those carried.
+def subscription_churn_monthly(latest_terms: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
+    """Contracts ended up to ``as_of`` per month of their end date and plan, and how many of
+    them were cancelled or churned, with the annualised amount those were billed.
 
-    Contract rows are priced by their plan version key like point-in-time ARR
-    (one row per matching version). Open-ended contracts never end and are left out."""
-    priced = priced_by_plan_key(terms_mart.where(F.col("end_date").isNotNull()), plans)
+    ``latest_terms`` holds the latest version of each contract once, with the amount of its
+    first invoice. Open-ended contracts and later ends are left out."""
+    ended = latest_terms.where(F.col("end_date") <= date_literal(as_of))
+    ended = ended.withColumn("annual", annualise(F.col("plan_amount_dkk"), "billing_cycle").cast("long"))
     lost = F.lower(F.col("status")).isin(*INACTIVE_STATUSES)
-    return priced.groupBy(F.trunc("end_date", "month").alias("month"), "plan").agg(
+    return ended.groupBy(F.trunc("end_date", "month").alias("month"), "plan").agg(
         F.count(F.lit(1)).alias("ended_contracts"),
         F.count_if(lost).alias("churned_contracts"),
         F.sum(F.when(lost, F.col("annual"))).alias("churned_arr_dkk"),
@@ -454,18 +456,15 @@ def invoice_payment_delay(latest_invoices: DataFrame) -> DataFrame:
 
 
 def plan_price_changes(plans: DataFrame) -> DataFrame:
-    """Each price version of a (plan, billing cycle) after its first, with the amount
-    of the version before it (versions ordered by start, amount and currency).
+    """Changes of the price of a plan and billing cycle within one currency, with the amount
+    that was replaced. Versions without an amount are no price, and a version that repeats
+    the amount before it is no change.
 
     The window runs over the plan dimension, one row per price version."""
-    w = Window.partitionBy("plan", "billing_cycle").orderBy(
-        F.col("valid_from").asc_nulls_first(), F.col("amount_dkk").asc_nulls_first(), F.col("currency").asc_nulls_first()
-    )
-    ordered = plans.select(
-        "plan", "billing_cycle", "valid_from", "amount_dkk", "currency",
-        F.lag("amount_dkk").over(w).alias("previous_amount_dkk"), F.row_number().over(w).alias("__n"),
-    )
-    return ordered.where(F.col("__n") > 1).select(
+    w = Window.partitionBy("plan", "billing_cycle", "currency").orderBy(F.col("valid_from").asc_nulls_first(), "amount_dkk")
+    priced = plans.where(F.col("amount_dkk").isNotNull())
+    ordered = priced.withColumn("previous_amount_dkk", F.lag("amount_dkk").over(w))
+    return ordered.where(F.col("previous_amount_dkk") != F.col("amount_dkk")).select(
         "plan", "billing_cycle", "valid_from", "previous_amount_dkk", "amount_dkk", "currency"
     )
 
@@ -474,13 +473,14 @@ def open_invoices_month_end(latest_invoices: DataFrame, as_of: dt.date | Column
     """Invoices issued but not yet paid at each month-end up to ``as_of`` (the last
     month closes at ``as_of``), per plan: how many, their amount, and how many were
     past their due date. An invoice is open at ``e`` when it was issued on or before
-    ``e`` and is unpaid, or paid (UTC day) after ``e``. Each invoice expands only to the
+    ``e`` and is unpaid, or paid (UTC day) after ``e``; void invoices are no debt. Each invoice expands only to the
     month-ends it stays open."""
     cut = date_literal(as_of)
     paid_day = utc_date("paid_at")
     last_open = F.least(F.coalesce(F.date_sub(paid_day, 1), cut), cut)
     ends = month_ends_in(F.col("issue_date"), last_open, cap=cut)
-    exploded = latest_invoices.where(F.col("issue_date").isNotNull()).select(
+    owed = F.coalesce(F.lower(F.trim("status")) != "void", F.lit(True))
+    exploded = latest_invoices.where(F.col("issue_date").isNotNull() & owed).select(
         "plan", "amount_dkk", "due_date", F.explode(ends).alias("month_end")
     )
     return exploded.groupBy("month_end", "plan").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _split(table: str) -> tuple[str, str]:
@@ -27,12 +28,18 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{root}/{db}.db/{name}"
 
 
-def register_table(spark: SparkSession, table: str, location: str, partition_col: str | None = None) -> DataFrame:
-    """(Re-)register ``table`` as an external Parquet table over ``location``."""
+def register_table(
+    spark: SparkSession, table: str, location: str, schema: StructType, partition_col: str | None = None
+) -> DataFrame:
+    """(Re-)register ``table`` as an external Parquet table over ``location``.
+
+    The schema is given, so a table without any row or file has its columns too."""
     db, _ = _split(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=location, source="parquet")
+    partitioned = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+    columns = StructType([StructField(f.name, f.dataType) for f in schema]).toDDL()
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
     if partition_col:
         spark.catalog.recoverPartitions(table)
     return spark.table(table)
@@ -53,7 +60,7 @@ def write_table(df: DataFrame, table: str, partition_col: str | None = None) ->
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.save(location)
-    return register_table(spark, table, location, partition_col).select(*df.columns)
+    return register_table(spark, table, location, df.schema, partition_col).select(*df.columns)
 
 
 def write_month_partitioned(df: DataFrame, table: str, month_col: str) -> DataFrame:
@@ -73,7 +80,7 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str) -> DataF
         .format("parquet")
         .save(location)
     )
-    return register_table(spark, table, location, partition_col)
+    return register_table(spark, table, location, df.schema, partition_col)
 
 
 def publish(df: DataFrame, table: str) -> DataFrame:

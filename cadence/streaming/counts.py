@@ -7,43 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.dates import utc_hour
-from cadence.operators.top import keep_first
 from cadence.streaming.telemetry import telemetry_stream
 
-#: How late an event may arrive and still be counted in its hour.
-ALLOWED_LATENESS = "21 days"
-
 
 def hourly_event_counts(
-    spark: SparkSession,
-    source: str,
-    result: str,
-    checkpoint: str,
-    *,
-    lateness: str = ALLOWED_LATENESS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, result: str, checkpoint: str, *, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Count telemetry per UTC event hour and event type as files arrive.
 
-    The watermark sits on the event hour, ``lateness`` behind the latest hour seen:
-    hours within it stay open in the aggregation state and keep absorbing late
-    events, older hours are final and leave the state. Each micro-batch emits the
-    updated counts of the hours it touched (update mode); they are written to
-    ``result`` under their batch id, replacing any earlier attempt of the same batch,
-    so a replay after a restart cannot double-count. :func:`read_hourly_counts`
-    returns the latest count per hour and type.
+    Each micro-batch writes the counts of its own events to ``result`` under its batch id,
+    replacing any earlier attempt of the same batch, so a replay after a restart cannot
+    double-count. Counts of batches add up, so events count however late they come and in
+    whatever order files are read; no state is kept. :func:`read_hourly_counts` adds them up.
     """
-    events = telemetry_stream(spark, source, max_files_per_trigger)
-    counts = (
-        events.select(utc_hour("event_time").alias("hour"), "event_type")
-        .withWatermark("hour", lateness)
-        .groupBy("hour", "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
+    events = telemetry_stream(spark, source, max_files_per_trigger).select(
+        utc_hour("event_time").alias("hour"), "event_type"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("hour", "event_type").agg(F.count(F.lit(1)).alias("events"))
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -51,8 +35,7 @@ def hourly_event_counts(
         )
 
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        events.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -60,7 +43,6 @@ def hourly_event_counts(
 
 
 def read_hourly_counts(spark: SparkSession, result: str) -> DataFrame:
-    """The current count per (hour, event_type): the latest batch's value."""
+    """The count per (hour, event_type) over all batches so far."""
     changes = spark.read.parquet(result)
-    latest = keep_first(changes, ["hour", "event_type"], [F.col("batch_id").desc()])
-    return latest.select("hour", "event_type", F.col("events").cast("long").alias("events"))
+    return changes.groupBy("hour", "event_type").agg(F.sum("events").cast("long").alias("events"))
