@@ -102,21 +102,30 @@ def least_estimate(percent: int) -> float:
     return least - 4 * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - chance)
 
 
+def _members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+    lists = (rows.field(c).flatten().to_numpy().view(np.uint64).reshape(len(rows), -1) for c in ("signature", "bands"))
+    return rows.field("node").to_numpy(), rows.field("part").to_numpy(), rows.field("here").to_numpy().view(np.uint64), *lists
+
+
 def _across(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of a block that are in different components and may reach the threshold."""
+    """Pairs of a block that are in different components and may reach the threshold. A pair
+    that shares several bands is given in the first of them only."""
     chance, words = 2.0**-BITS, MINIMA // 64
     most = MINIMA * (1 - chance - least * (1 - chance))  # differing minima
     for batch in batches:
         for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            (a, part_a, x), (b, part_b, y) = (
-                (side.values.field("node").to_numpy(), side.values.field("part").to_numpy(), side.values.field("signature").flatten().to_numpy().view(np.uint64).reshape(-1, BITS * words))
-                for side in (left, right)
-            )
-            differ = np.zeros((len(a), len(b)), np.int64)
-            for w in range(words):
-                differ += np.bitwise_count(reduce(np.bitwise_or, (x[:, None, p * words + w] ^ y[:, p * words + w] for p in range(BITS))))
-            i, j = np.nonzero((differ <= most) & (part_a[:, None] < part_b))
-            yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a[i], b[j])), "b": pa.array(np.maximum(a[i], b[j]))})
+            (a, part_a, here, x, bands_a), (b, part_b, _, y, bands_b) = _members(left.values), _members(right.values)
+            for k in range(0, len(a), 100):
+                differ = np.zeros((len(a[k : k + 100]), len(b)), np.int64)
+                for w in range(words):
+                    planes = (x[k : k + 100, None, p * words + w] ^ y[:, p * words + w] for p in range(BITS))
+                    differ += np.bitwise_count(reduce(np.bitwise_or, planes))
+                i, j = np.nonzero((differ <= most) & (part_a[k : k + 100, None] < part_b))
+                i += k
+                first = (bands_a[i] == bands_b[j]).argmax(axis=1)
+                once = bands_a[i, first] == here[i]
+                low, high = np.minimum(a[i], b[j])[once], np.maximum(a[i], b[j])[once]
+                yield pa.RecordBatch.from_pydict({"a": pa.array(low), "b": pa.array(high)})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,9 +170,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Buckets that still hold several components: their members are compared in blocks.
     placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("part"))
     apart = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-    placed = settle(placed.join(apart.select("band"), "band").join(classes.select("node", "signature"), "node"))
+    placed = settle(placed.join(apart.select("band"), "band").join(classes.select("node", "signature", "bands"), "node"))
+    placed = placed.withColumn("here", F.col("band"))
     across = block_pairs(placed, placed, ["band"], BLOCK, BLOCK).mapInArrow(partial(_across, least=least_estimate(percent)), "a long, b long")
-    across = settle(across.distinct().join(tried, ["a", "b"], "left_anti"))
+    across = settle(across.join(tried, ["a", "b"], "left_anti"))
     roots = connected_components(roots.toDF("a", "b").union(_linked(across, sets, percent)))
 
     placed = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("found"))

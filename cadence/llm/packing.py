@@ -24,10 +24,10 @@ END_ID = 2
 #: Sequences filled to this share are done.
 NEARLY_FULL = 0.995
 #: Tokens that a task gathers before it packs them, and sequences that one packs in a later round.
-GATHERED_TOKENS = 8_000_000
+GATHERED_TOKENS = 4_000_000
 ROUND_ITEMS = 20_000
 #: Encoded text units that a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 # A space followed by one of these bytes begins a token, whatever stands before it: ASCII
 # beyond the space, and first bytes of characters that are never white space.
