@@ -27,7 +27,7 @@ from cadence.llm.storage import settle
 from cadence.llm.words import LOWER, Words, blocks, hash_runs, mix
 
 #: Minima per text, of which the first BANDS * ROWS also make bands; bits kept of each.
-MINIMA, BANDS, ROWS, BITS = 512, 32, 6, 2
+MINIMA, BANDS, ROWS, BITS = 1536, 32, 6, 2
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 1_000
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
@@ -48,9 +48,12 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(factors), 2**32 - 1, np.uint32)
-    for k in range(0, len(low), 256):
-        np.minimum(least, (low[k : k + 256, None] * factors + shifts).min(axis=0), out=least)
+    least, room = np.full(len(factors), 2**32 - 1, np.uint32), np.empty((64, len(factors)), np.uint32)
+    for k in range(0, len(low), len(room)):
+        part = low[k : k + len(room), None]
+        hashed = np.multiply(part, factors, out=room[: len(part)])
+        hashed += shifts
+        np.minimum(least, hashed.min(axis=0), out=least)
     return least
 
 
@@ -59,16 +62,17 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     factors, shifts = (seeds[:MINIMA] | np.uint64(1)).astype(np.uint32), seeds[MINIMA:].astype(np.uint32)
     for block in blocks(batches):
         n = block.num_rows
-        sizes, sums, minima = np.zeros(n, np.int64), np.zeros((2, n), np.uint64), np.zeros((n, MINIMA), np.uint32)
+        sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
+        banded, low = np.zeros((n, BANDS * ROWS), np.uint64), np.zeros((n, MINIMA), np.uint8)
         for i, shingles in enumerate(_shingle_sets(block.column("text"), width)):
             sizes[i] = len(shingles)
             sums[:, i] = shingles.sum(), mix(shingles ^ np.uint64(7)).sum()
-            minima[i] = _minima(shingles, factors, shifts)
-        seen = mix(minima.astype(np.uint64))
+            seen = mix(_minima(shingles, factors, shifts).astype(np.uint64))
+            banded[i], low[i] = seen[: BANDS * ROWS], seen.astype(np.uint8)
         bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
-            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + seen[:, k : BANDS * ROWS : ROWS])
-        planes = [np.packbits((seen >> np.uint64(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in range(BITS)]
+            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + banded[:, k::ROWS])
+        planes = [np.packbits(low >> b & 1, axis=1).view(np.int64) for b in range(BITS)]
         lists = [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (bands.view(np.int64), np.hstack(planes))]
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(sizes), *map(pa.array, sums.view(np.int64)), *lists],
