@@ -70,31 +70,31 @@ def daily_mrr_total(invoices_mart: DataFrame, as_of: dt.date | Column | None = N
     )
 
 
-def _month_end_mrr(rows: DataFrame, cut: Column, date_col: str) -> DataFrame:
+def _month_end_mrr(rows: DataFrame, cut: Column, date_col: str, by: Sequence[str] = ("plan",)) -> DataFrame:
     ends = month_ends_in(F.col("period_start"), F.least(F.col("period_end"), cut), cap=cut)
     exploded = rows.select(
-        "plan", mrr_units(F.col("amount_dkk"), F.col("billing_cycle")).alias("units"), F.explode(ends).alias(date_col)
+        *by, mrr_units(F.col("amount_dkk"), F.col("billing_cycle")).alias("units"), F.explode(ends).alias(date_col)
     )
-    return exploded.groupBy(date_col, "plan").agg(F.sum("units").alias("units"))
+    return exploded.groupBy(date_col, *by).agg(F.sum("units").alias("units"))
 
 
 def period_end_mrr(
-    invoices_mart: DataFrame, as_of: dt.date | Column | None = None, grain: str = "month"
+    invoices_mart: DataFrame, as_of: dt.date | Column | None = None, grain: str = "month", by: Sequence[str] = ("plan",)
 ) -> DataFrame:
-    """MRR per calendar month (or year, ``grain="year"``) and plan, taken on the
+    """MRR per calendar month (or year, ``grain="year"``) and plan (or ``by`` columns), taken on the
     period's last day (``as_of`` for the unfinished period), never summed over days.
     Each invoice row is expanded to the month-ends it covers (at most one row per
     month) instead of to every day; a year keeps only its closing day."""
     if grain not in ("month", "year"):
         raise ValueError("grain must be 'month' or 'year'")
     cut = date_literal(as_of)
-    agg = _month_end_mrr(active_invoice_rows(invoices_mart, cut), cut, "period_end_date")
+    agg = _month_end_mrr(active_invoice_rows(invoices_mart, cut), cut, "period_end_date", by)
     if grain == "year":
         year_end = F.least(F.make_date(F.year("period_end_date"), F.lit(12), F.lit(31)), cut)
         agg = agg.where(F.col("period_end_date") == year_end)
     return agg.select(
         F.trunc("period_end_date", grain).alias(grain),
-        "plan",
+        *by,
         "period_end_date",
         (F.col("units") / F.lit(12.0)).alias("mrr_dkk"),
         F.col("units").cast("double").alias("arr_dkk"),
@@ -127,16 +127,17 @@ def monthly_invoice_mrr_arr(invoices_mart: DataFrame, by: Sequence[str] = ("plan
     )
 
 
-def new_arr_first_invoice(invoices_mart: DataFrame) -> DataFrame:
-    """New ARR per month: the annualised amount of each subscription's earliest
+def new_arr_first_invoice(invoices_mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """New ARR per month (and ``by`` columns of that invoice): the annualised amount of each subscription's earliest
     invoice (by period start, NULL first, then invoice id), booked in its month."""
+    fields = dict.fromkeys(["period_start", "invoice_id", "amount_dkk", "billing_cycle", *by])
     first = (
         invoices_mart.where(F.col("subscription_key").isNotNull())
         .groupBy("subscription_key")
-        .agg(F.min(F.struct("period_start", "invoice_id", "amount_dkk", "billing_cycle")).alias("f"))
+        .agg(F.min(F.struct(*fields)).alias("f"))
     )
     annual = mrr_units(F.col("f.amount_dkk"), F.col("f.billing_cycle"))
-    return first.groupBy(F.trunc("f.period_start", "month").alias("month")).agg(
+    return first.groupBy(F.trunc("f.period_start", "month").alias("month"), *[F.col(f"f.{c}") for c in by]).agg(
         F.sum(annual).alias("new_arr_dkk"), F.count(F.lit(1)).alias("new_subscriptions")
     )
 
@@ -307,16 +308,18 @@ def active_subscriptions(terms_mart: DataFrame, on: dt.date | Column, by: Sequen
     return active_on(terms_mart, on).groupBy(*by).agg(F.count(F.lit(1)).alias("active_subscriptions"))
 
 
-def arr_trend(terms_mart: DataFrame, plans: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Point-in-time ARR by plan for every day of ``[start, end]``.
+def arr_trend(
+    terms_mart: DataFrame, plans: DataFrame, start: dt.date, end: dt.date, by: Sequence[str] = ("plan",)
+) -> DataFrame:
+    """Point-in-time ARR by plan (or ``by`` columns) for every day of ``[start, end]``.
 
     Equal to :func:`total_arr` run on each day, computed from each contract's start
-    and end changes with a running sum per plan instead of one pass per day."""
+    and end changes with a running sum per group instead of one pass per day."""
     priced = priced_by_plan_key(terms_mart, plans)
     totals = daily_interval_totals(
-        priced, F.col("start_date"), F.col("end_date"), ["plan"], {"annual": F.col("annual")}, start, end
+        priced, F.col("start_date"), F.col("end_date"), list(by), {"annual": F.col("annual")}, start, end
     )
-    return totals.select("day", "plan", F.col("annual").alias("total_arr_dkk"))
+    return totals.select("day", *by, F.col("annual").alias("total_arr_dkk"))
 
 
 def terms_as_of(terms: DataFrame, on: dt.date | Column, mode: str = "latest") -> DataFrame:
