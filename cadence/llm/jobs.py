@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, language, licences, mixing, near_dedup, nearest, packing, quality, repeats, vector_links
+from cadence.llm import centroids, chat, divergence, language, licences, mixing, near_dedup, nearest, packing, quality, repeats, token_files, vector_links
+from cadence.session import new_state_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +90,30 @@ def identified_languages(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents, with their place and how fully they match."""
     return licences.find_licences(_table(spark, root, "documents"))
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents, written to files and read back: ``doc_id, start, n_tokens,
+    ids_crc32``."""
+    tokenizer, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), new_state_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's vocabulary differs from other sources and from its language: ``lang,
+    source, part, item, value, rank``."""
+    return divergence.source_divergence(_table(spark, root, "documents"), least_docs=10, top=10)
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 40, with the inertia of the cluster and of all: ``vec_id,
+    cluster, distance, cluster_inertia, inertia, centroid_sha256``."""
+    placed, found = centroids.cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5)
+    inertia = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    per_cluster = inertia.join(found.select("cluster", digest), "cluster")
+    return placed.join(F.broadcast(per_cluster), "cluster").select(  # one row per cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

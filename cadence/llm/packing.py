@@ -8,9 +8,8 @@ sequences are ever shuffled.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,89 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
-from cadence.llm.words import Slots, blocks, hash_spans, text_buffer
+from cadence.llm.tokens import encoder
+from cadence.llm.words import blocks
 
-END_ID = 2
 #: Sequences filled to this share are done.
 NEARLY_FULL = 0.995
 #: Tokens that a task gathers before it packs them, and sequences that one packs in a later round.
 GATHERED_TOKENS = 4_000_000
 ROUND_ITEMS = 20_000
-#: Encoded text units that a task remembers.
-REMEMBERED = 1_000_000
-
-# A space followed by one of these bytes begins a token, whatever stands before it: ASCII
-# beyond the space, and first bytes of characters that are never white space.
-OPENS = np.zeros(256, bool)
-OPENS[0x21:0x7F] = True
-OPENS[0xC3:0xF5] = True
-OPENS[0xE1:0xE4] = False
-
-
-class Encoder:
-    """Token ids of whole texts. Texts are cut before spaces that begin a token anyway, and
-    each distinct unit between two cuts is encoded once, which changes no id."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self._forget()
-
-    def _forget(self) -> None:
-        self.met, self.place = Slots(), np.zeros(0, np.int64)
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, units: list[str]) -> None:
-        """Encode units, most of them as lines of longer texts: a line end is a token of its
-        own between visible characters, so the ids fall apart there again."""
-        plain = np.array(["\n" not in u and (u[-1].isalnum() or "!" <= u[-1] <= "~") for u in units])
-        lines = [u for u, yes in zip(units, plain, strict=True) if yes]
-        others = [u for u, yes in zip(units, plain, strict=True) if not yes]
-        together = self._encoded(["\n".join(lines[k : k + 1000]) for k in range(0, len(lines), 1000)])
-        ids = np.concatenate([x for part in together for x in (part, self.line_end)] or [[]]).astype(np.uint32)
-        breaks = np.flatnonzero(ids == self.line_end[0])
-        alone = self._encoded(others)
-        sizes = np.concatenate([np.diff(breaks, prepend=-1) - 1, [len(x) for x in alone]]).astype(np.int64)
-        place = np.empty(len(units), np.int64)
-        place[np.argsort(~plain, kind="stable")] = len(self.begin) - 1 + np.arange(len(units))
-        self.place = np.concatenate([self.place, place])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.delete(ids, breaks), *alone])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each closed by END_ID, and where each text begins (and the end)."""
-        data, at = text_buffer(texts)
-        opens = np.zeros(len(data) + 1, bool)
-        opens[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & OPENS[data[1:]]
-        opens[at] = True
-        starts = np.flatnonzero(opens[: len(data)])
-        ends = np.append(starts[1:], len(data))[: len(starts)]
-        keys, where, unit = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.place) > REMEMBERED:
-            self._forget()
-        numbers, new = self.met.number(keys)
-        if len(new):
-            whole, spans = data.tobytes(), zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
-            self._learn([whole[a:b].decode() for a, b in spans])
-        slot = self.place[numbers][unit]
-        sizes = self.begin[slot + 1] - self.begin[slot]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.begin[slot] - total[:-1], sizes) + np.arange(total[-1])]
-        first = total[np.searchsorted(starts, at)]
-        return np.insert(ids, first[1:], END_ID), first + np.arange(len(first))
-
-
-@cache
-def encoder(path: str) -> Encoder:
-    """One encoder per Python worker, which serves many tasks."""
-    return Encoder(path)
 
 
 def best_fit(lengths: np.ndarray, room: int) -> np.ndarray:
