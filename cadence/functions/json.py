@@ -1,98 +1,72 @@
 """Reading top-level fields of JSON text.
 
-Spark's JSON readers (``get_json_object``, ``from_json``, variants) all re-print
-numbers, so ``12.50`` would come back as ``12.5``. A field's value is therefore typed
-with the variant parser and, for numbers, its original text is recovered from the
-document and checked against the parsed value.
+The text is parsed once, into a struct of the fields asked for. Spark's JSON readers re-print
+numbers, so ``12.50`` would come back as ``12.5``; the original text of such a number is
+therefore recovered from the document and checked against the parsed value.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-_NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
-
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-#: Follows the document when it is parsed, to tell that nothing else did.
-_END = "end of document"
+#: What Spark's parser would accept beyond JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 #: An innermost object or array that is a value.
 _NESTED = r"(?<=[:,\[])\s*+[\{\[][^\{\}\[\]]*+[\}\]]"
 
 
-def parse_document(raw: Column | str) -> Column:
-    """Variant of the JSON text, NULL when the text is NULL or not valid JSON.
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
-    The parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first of two array elements, and counts only if the second one is found.
-    An object that repeats a key is taken as not valid, since its value is ambiguous."""
-    pair = F.try_parse_json(F.concat(F.lit("["), _c(raw), F.lit(f', "{_END}"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == _END
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
+def parse_fields(raw: Column | str, keys: Iterable[str]) -> Column:
+    """Struct of the top-level fields ``keys`` as variants, NULL when the text is NULL or not one
+    valid JSON object. Of a repeated key the last value counts.
 
-def json_is_object(raw: Column | str, doc: Column | None = None) -> Column:
-    """True when the text is a valid JSON object (NULL text gives NULL)."""
-    d = parse_document(raw) if doc is None else doc
-    return F.when(_c(raw).isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False))
-    )
+    The parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first of two array elements, and counts only if the second one is found."""
+    fields = ", ".join(f"`{key}`: variant" for key in keys)
+    pair = F.from_json(F.concat(F.lit("["), _c(raw), F.lit(", {}]")), f"array<struct<{fields}>>", STRICT)
+    return F.when(F.size(pair) == 2, pair[0])
 
 
-def _field(doc: Column, key: str) -> Column:
-    return F.try_variant_get(doc, f"$.{key}", "variant")
+def json_is_object(raw: Column | str, fields: Column | None = None) -> Column:
+    """True when the text is a valid JSON object (NULL text gives NULL)."""
+    found = parse_fields(raw, ["_"]) if fields is None else fields
+    return F.when(_c(raw).isNotNull(), found.isNotNull())
 
 
-def json_field_kind(raw: Column | str, key: str, doc: Column | None = None) -> Column:
+def json_field_kind(raw: Column | str, key: str, fields: Column | None = None) -> Column:
     """Type name of a top-level field (``STRING``, ``BIGINT``, ``DECIMAL(4,2)``,
     ``OBJECT<...>``, ``ARRAY<...>``, ``BOOLEAN``, ``VOID`` for JSON null), NULL when
     the document is invalid, not an object, or lacks the key."""
-    d = parse_document(raw) if doc is None else doc
-    return F.schema_of_variant(_field(d, key))
-
-
-def json_field(doc: Column, key: str) -> Column:
-    """A top-level field of a parsed document as a variant (NULL when missing)."""
-    return _field(doc, key)
-
-
-def json_scalar_text(raw: Column | str, key: str, field: Column, kind: Column) -> Column:
-    """Text of a top-level scalar field given its variant ``field`` and its type name
-    ``kind`` (``schema_of_variant(field)``); see :func:`json_field_text`."""
-    r = _c(raw)
-    pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
-    value = F.try_variant_get(field, "$", "double")
-    as_text = F.try_variant_get(field, "$", "string")
-    # Keys of nested values may have the same name; two levels of them are taken out.
-    outer = F.regexp_replace(F.regexp_replace(r, _NESTED, " null"), _NESTED, " null")
-    first = F.regexp_extract(outer, pattern, 1)
-    any_match = F.try_element_at(
-        F.filter(F.regexp_extract_all(r, F.lit(pattern), 1), lambda t: t.try_cast("double") == value), F.lit(1)
-    )
-    written = F.when(first.try_cast("double") == value, first).otherwise(F.coalesce(any_match, as_text))
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN"), as_text)
-        .when(is_number, written)
-        .otherwise(F.lit(None).cast("string"))
-    )
+    found = parse_fields(raw, [key]) if fields is None else fields
+    return F.schema_of_variant(found[key])
 
 
-def json_field_text(raw: Column | str, key: str, doc: Column | None = None) -> Column:
+def json_field_text(raw: Column | str, key: str, fields: Column | None = None) -> Column:
     """Text of a top-level scalar field: a string without quotes, a number or boolean
     as written in the document. NULL for invalid JSON, a missing key, or a value that
     is null, an object or an array."""
-    d = parse_document(raw) if doc is None else doc
-    field = _field(d, key)
-    return json_scalar_text(raw, key, field, F.schema_of_variant(field))
+    found = parse_fields(raw, [key]) if fields is None else fields
+    field = found[key]
+    kind, text, value = F.schema_of_variant(field), F.try_variant_get(field, "$", "string"), F.try_variant_get(field, "$", "double")
+    pattern = '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER
+    # Keys of nested values may have the same name; two levels of them are taken out first.
+    outer = F.regexp_replace(F.regexp_replace(_c(raw), _NESTED, " null"), _NESTED, " null")
+    same = lambda texts: F.try_element_at(F.filter(F.regexp_extract_all(texts, F.lit(pattern), 1), lambda t: t.try_cast("double") == value), F.lit(-1))
+    written = F.coalesce(same(outer), same(_c(raw)), text)
+    # Whole numbers have one form only, but for a zero with a sign.
+    return F.when(kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (text != "0")), text).when(
+        kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "FLOAT"), written
+    )
 
 
 def json_integer_text(text: Column) -> Column:

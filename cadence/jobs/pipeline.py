@@ -19,13 +19,7 @@ from cadence.jobs.common import (
     warehouse,
 )
 from cadence.jobs.warehouse import check_invoices
-from cadence.plans.incremental import (
-    INVOICE_VERSION_ORDER,
-    latest_from_changes,
-    partition_values,
-    record_batch,
-    refresh_partitions,
-)
+from cadence.plans.incremental import merge_into_partitions, partition_values, refresh_partitions
 from cadence.plans.warehouse import Warehouse
 from cadence.sources.feeds import read_feed
 from cadence.sources.sinks import publish, row_count, write_month_partitioned, write_table
@@ -94,16 +88,10 @@ def publish_marts(
     return _counts(spark, tables, "view_name", "row_count")
 
 
-def build_warehouse(
-    spark: SparkSession,
-    root: str,
-    loaded_at: dt.datetime = LOAD_TIME,
-    as_of: dt.date = REPORT_DATE,
-    database: str = MARTS_DATABASE,
-) -> DataFrame:
-    """Full refresh: land every feed, clean it, then model and publish the marts, each
-    layer reading the tables the previous one wrote. Returns rows per written table."""
-    raw = warehouse(spark, root, loaded_at)
+def build_layers(raw: Warehouse, as_of: dt.date = REPORT_DATE, database: str = MARTS_DATABASE) -> list[tuple[str, str]]:
+    """Land every feed of ``raw``, clean it, then model and publish the marts, each layer reading
+    the tables the previous one wrote. Returns layer and name of each written table."""
+    spark, loaded_at = raw.spark, raw.loaded_at
     bronze = {}
     for feed, b_model, _s, month in LAYERS:
         bronze[b_model] = write_month_partitioned(getattr(raw, b_model), BRONZE_TABLES[feed], month)
@@ -113,11 +101,22 @@ def build_warehouse(
         silver[s_model] = write_month_partitioned(getattr(cleaned, s_model), SILVER_TABLES[feed], month)
     modelled = Warehouse(spark, raw.raw, loaded_at, overrides=dict(silver))
     marts = _publish_marts(modelled, as_of, database)
-    layers = (
+    return (
         [("bronze", t) for t in BRONZE_TABLES.values()]
         + [("silver", t) for t in SILVER_TABLES.values()]
         + [("marts", t) for t in marts]
     )
+
+
+def build_warehouse(
+    spark: SparkSession,
+    root: str,
+    loaded_at: dt.datetime = LOAD_TIME,
+    as_of: dt.date = REPORT_DATE,
+    database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """Full refresh of every layer from the feed tables. Returns rows per written table."""
+    layers = build_layers(warehouse(spark, root, loaded_at), as_of, database)
     return reduce(
         DataFrame.unionByName,
         [spark.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -126,19 +125,39 @@ def build_warehouse(
     )
 
 
+def build_from_landing(
+    spark: SparkSession,
+    lake: str,
+    loaded_at: dt.datetime = LOAD_TIME,
+    as_of: dt.date = REPORT_DATE,
+    database: str = MARTS_DATABASE,
+) -> DataFrame:
+    """Full refresh of every layer from the feeds as they arrive under ``lake``: JSON lines in
+    partition folders and the country lookup as CSV. Returns, for each column of each published
+    table, how many rows there are and how many of them hold a value: ``table_name, column_name,
+    row_count, filled_count``."""
+    tables = [t for layer, t in build_layers(Warehouse.from_landing(spark, lake, loaded_at), as_of, database) if layer == "marts"]
+    return reduce(DataFrame.unionByName, [_filled(spark.table(t), t.rsplit(".", 1)[-1]) for t in tables])
+
+
+def _filled(df: DataFrame, name: str) -> DataFrame:
+    """Rows and non-NULL values per column, in one pass over the table."""
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(f"`{c}`").alias(f"filled_{i}") for i, c in enumerate(df.columns)])
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"filled_{i}").alias("filled_count")) for i, c in enumerate(df.columns)])
+    filled = counts.select("row_count", F.inline(per_column))
+    return filled.select(F.lit(name).alias("table_name"), "column_name", "row_count", "filled_count")
+
+
 def upsert_invoices(spark: SparkSession, root: str, target: str = UPSERT_INVOICES_TABLE) -> DataFrame:
     """Keep the latest version of each invoice by merging the invoice feed month by
     month (ascending); re-sent invoices replace older versions.
 
-    Every monthly batch is merged into the change log ``<target>_changes`` (one
-    partition per batch, written once), and the latest version per invoice is then
-    compacted into ``target``: the work grows with the feed, not with feed x batches."""
+    The target is current after each batch. A feed without rows gives an empty table."""
     raw = read_feed(spark, root, "subscription_invoices")
-    changes = f"{target}_changes"
-    for i, month in enumerate(partition_values(raw, "month")):
-        record_batch(spark, changes, raw.where(F.col("month") == F.lit(month)), month, first=i == 0)
-    merged = latest_from_changes(spark, changes, "invoice_id", INVOICE_VERSION_ORDER)
-    return write_table(merged, target).select(*raw.columns)
+    write_table(raw.limit(0), target, "month")
+    for month in partition_values(raw, "month"):
+        merge_into_partitions(target, raw.where(F.col("month") == F.lit(month)), "invoice_id", "month")
+    return spark.table(target).select(*raw.columns)
 
 
 def refresh_invoice_month(

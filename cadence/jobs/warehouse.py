@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import BRONZE_TABLES, LOAD_TIME, REPORT_DATE, SILVER_TABLES, SMOKE_MONTH, warehouse
+from cadence.plans.silver import silver_telemetry
 from cadence.sources.feeds import read_feed, read_feed_partition, register_feed, table_path
 from cadence.sources.lookup import load_country_lookup as _trim_lookup
 from cadence.sources.schemas import FEED_NAMES, FEEDS
-from cadence.sources.sinks import row_count, write_month_partitioned
+from cadence.sources.sinks import by_partition, row_count, write_month_partitioned, write_table
 
 
 # ------------------------------------------------------------------ sources
@@ -109,8 +110,10 @@ def clean_subscription_terms(spark: SparkSession, root: str, loaded_at: dt.datet
 
 
 def parse_telemetry(spark: SparkSession, root: str, loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Extract payload fields and fill ids into ``silver.telemetry_machine``."""
-    return _clean(spark, root, "telemetry_machine", "silver_telemetry", "_month", loaded_at)
+    """Extract payload fields and fill ids into ``silver.telemetry_machine``. Rows are dealt by
+    month before they are parsed, so a feed in one large file is parsed by many tasks."""
+    landed = by_partition(warehouse(spark, root, loaded_at).bronze_telemetry, "_month")
+    return write_table(silver_telemetry(landed, loaded_at), SILVER_TABLES["telemetry_machine"], "_month", dealt=True)
 
 
 # ------------------------------------------------------------------ gold

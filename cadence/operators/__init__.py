@@ -3,7 +3,7 @@
 from cadence.operators.calendar import date_spine, expand_days, month_ends_in
 from cadence.operators.intervals import daily_interval_totals
 from cadence.operators.joins import left_join_lookup, sized_broadcast
-from cadence.operators.shape import clean_strings, drop_columns, flag_rules, flatten, spread, stamp
+from cadence.operators.shape import clean_strings, flag_rules, flatten, spread
 from cadence.operators.top import keep_first, latest_snapshot
 from cadence.operators.profile import column_counts
 
@@ -12,7 +12,6 @@ __all__ = [
     "column_counts",
     "daily_interval_totals",
     "date_spine",
-    "drop_columns",
     "expand_days",
     "flag_rules",
     "flatten",
@@ -22,5 +21,4 @@ __all__ = [
     "month_ends_in",
     "sized_broadcast",
     "spread",
-    "stamp",
 ]

@@ -1,4 +1,4 @@
-"""Column-shape operators: flattening structs, dropping and stamping columns."""
+"""Column-shape operators: flattening structs, cleaning strings and flagging rows."""
 
 from __future__ import annotations
 
@@ -43,16 +43,6 @@ def flatten(df: DataFrame, struct_cols: Iterable[str], sep: str = "_") -> DataFr
     return df.select(*keep, *[c.alias(n) for n, c in leaves.items()])
 
 
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """``select * except (cols)``."""
-    return df.drop(*cols)
-
-
-def stamp(df: DataFrame, **values: Column) -> DataFrame:
-    """Add or replace constant audit columns."""
-    return df.withColumns(values)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread an under-split input over every task slot before CPU-heavy per-row work.
 

@@ -2,6 +2,7 @@
 
 * :func:`merge_latest` folds a batch into a keyed table, keeping the latest version of
   each key by a fixed rule, so merging is order-independent and idempotent.
+* :func:`merge_into_partitions` does so in a partitioned table, rewriting only what changes.
 * :func:`refresh_partitions` rewrites only the partitions a batch covers.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.top import keep_first
@@ -55,6 +56,23 @@ def merge_latest(
     return write_table(merged, target)
 
 
+def merge_into_partitions(target: str, batch: DataFrame, key: str, partition_col: str, order: Sequence[str] = INVOICE_VERSION_ORDER) -> None:
+    """Merge ``batch`` into ``target``, a table partitioned by a column of the rows themselves.
+
+    Only partitions that lose or gain a version are rewritten, so the work follows the batch:
+    re-sent rows mostly replace recent ones. A batch merged again changes nothing."""
+    current = batch.sparkSession.table(target).select(*batch.columns)
+    ids = batch.select(key).distinct()
+    rivals = current.join(ids, key, "left_semi").select(*batch.columns)
+    best = latest_versions(rivals.unionByName(batch), key, order)
+    moved = rivals.exceptAll(best).unionByName(best.exceptAll(rivals))
+    parts = partition_values(moved, partition_col)
+    if parts:
+        touched = F.col(partition_col).isin(parts)
+        rows = current.where(touched).join(ids, key, "left_anti").select(*batch.columns).unionByName(best.where(touched))
+        overwrite_partitions(rows, target, partition_col, parts)
+
+
 def refresh_partitions(table: str, rows: DataFrame, partition_col: str) -> DataFrame:
     """Rewrite only the partitions of ``table`` present in ``rows``."""
     return overwrite_partitions(rows, table, partition_col)
@@ -66,10 +84,6 @@ def partition_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
 
 
-def where_equal(col: str, value) -> Column:
-    return F.col(col) == F.lit(value)
-
-
 BATCH_COL = "_batch"
 
 

@@ -7,7 +7,7 @@ the bridge built from sell-out maps each VIN to its (customer, distributor) pair
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,18 +187,26 @@ def mart_telemetry(fact: DataFrame, attribution: DataFrame) -> DataFrame:
     return attribute_by_vin(fact, attribution)
 
 
-def mart_total_revenue(sell_out_mart: DataFrame, invoices_mart: DataFrame) -> DataFrame:
-    """Ledger of equipment sales at list price (on the contract date) and subscription
-    invoices (on the UTC payment date, NULL when unpaid). Discounts are not applied."""
-    sales = sell_out_mart.select(
+def equipment_revenue(sell_out_mart: DataFrame) -> DataFrame:
+    """Ledger rows of equipment sales: list price on the contract date. Discounts are not applied."""
+    return sell_out_mart.select(
         F.col("contract_date").alias("revenue_date"), "vin", "customer_key", "distributor_id",
         F.col("product_list_price_dkk").alias("revenue_dkk"), F.lit("sell_out").alias("revenue_source"),
     )
-    subs = invoices_mart.select(
+
+
+def subscription_revenue(invoices_mart: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows of subscription invoices on the UTC payment date (NULL when unpaid), with
+    the columns ``keep`` of the invoices."""
+    return invoices_mart.select(
         utc_date("paid_at").alias("revenue_date"), "vin", "customer_key", "distributor_id",
-        F.col("amount_dkk").alias("revenue_dkk"), F.lit("subscription").alias("revenue_source"),
+        F.col("amount_dkk").alias("revenue_dkk"), F.lit("subscription").alias("revenue_source"), *keep,
     )
-    return sales.unionByName(subs)
+
+
+def mart_total_revenue(sell_out_mart: DataFrame, invoices_mart: DataFrame) -> DataFrame:
+    """Ledger of equipment sales and subscription invoices."""
+    return equipment_revenue(sell_out_mart).unionByName(subscription_revenue(invoices_mart))
 
 
 def mrr_units(amount: Column, cycle: Column, table: Mapping[str, int] = MRR_CYCLE_MONTHS, default: int = 1) -> Column:
@@ -238,14 +246,15 @@ def mart_daily_mrr(
     invoices_mart: DataFrame,
     as_of: dt.date | Column | None = None,
     table: Mapping[str, int] = MRR_CYCLE_MONTHS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per invoice row and day of its period, up to ``as_of``, with the
-    invoice's monthly-equivalent amount. Not aggregated: repeated invoice rows repeat
+    invoice's monthly-equivalent amount and its columns ``keep``. Not aggregated: repeated invoice rows repeat
     their days and two periods sharing a boundary day both count on it."""
     cut = date_literal(as_of)
     rows = active_invoice_rows(invoices_mart, cut)
     expanded = expand_days(rows, F.col("period_start"), F.least(F.col("period_end"), cut), "period_date")
     return expanded.select(
         "period_date", "invoice_key", "subscription_key", "plan", "billing_cycle",
-        mrr_dkk(F.col("amount_dkk"), F.col("billing_cycle"), table).alias("mrr_dkk"),
+        mrr_dkk(F.col("amount_dkk"), F.col("billing_cycle"), table).alias("mrr_dkk"), *keep,
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cadence.functions.dates import utc_date
-from cadence.functions.json import json_field_kind, json_field_text, json_integer_text, json_is_object, parse_document
+from cadence.functions.json import json_field_kind, json_field_text, json_integer_text, json_is_object, parse_fields
 from cadence.functions.text import trim_ws
 from cadence.operators.profile import column_counts
 from cadence.operators.shape import spread
@@ -143,7 +143,7 @@ def payload_type_conformance(telemetry: DataFrame, raw_col: str = "payload_raw")
         else:
             ok = kind == "STRING"
         counts.append(F.count_if(present & ~ok).alias(key))
-    wide = spread(telemetry).select(F.col(raw_col), parse_document(raw_col).alias("__doc")).agg(*counts)
+    wide = spread(telemetry).select(F.col(raw_col), parse_fields(raw_col, PAYLOAD_KEYS).alias("__doc")).agg(*counts)
     names = ["payload_raw", *PAYLOAD_KEYS]
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("key_name"), F.col(n).alias("nonconforming_rows")) for n in names])

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import json_field, json_scalar_text, parse_document
+from cadence.functions.json import json_field_text, parse_fields
 from cadence.functions.literals import timestamp_literal
 from cadence.functions.text import fill_missing, trim_ws
 from cadence.operators.joins import left_join_lookup
-from cadence.operators.shape import flag_rules, spread
+from cadence.operators.shape import flag_rules
 from cadence.operators.top import keep_first
 
 #: Invoice amounts on the price list, in whole DKK.
@@ -126,25 +126,27 @@ def silver_sell_out(bronze: DataFrame, countries: DataFrame, loaded_at: dt.datet
     )
 
 
+def invoice_rules(allowed_amounts: Sequence[int] = ALLOWED_AMOUNTS) -> dict[str, tuple[Column, str, str]]:
+    """The invoice checks: off-list amounts and empty or inverted billing periods.
+
+    A NULL amount or period bound cannot be shown wrong and counts as valid."""
+    amount, start, end = F.col("amount_dkk"), F.col("period_start"), F.col("period_end")
+    return {
+        "amount_check": (amount.isNotNull() & ~amount.isin(*allowed_amounts), "incorrect amount", "correct amount"),
+        "period_check": (start.isNotNull() & end.isNotNull() & (start >= end), "invalid period", "valid period"),
+    }
+
+
 def silver_invoices(
     bronze: DataFrame,
     loaded_at: dt.datetime | Column | None = None,
     allowed_amounts: Sequence[int] = ALLOWED_AMOUNTS,
 ) -> DataFrame:
-    """Flag off-list amounts and empty or inverted billing periods; keep every row.
-
-    A NULL amount or period bound cannot be shown wrong and counts as valid. Status,
-    currency and cycle are not checked.
-    """
-    amount = F.col("amount_dkk")
-    start, end = F.col("period_start"), F.col("period_end")
+    """Flag invoices by :func:`invoice_rules`; keep every row. Status, currency and cycle are
+    not checked."""
     cols = [c for c in bronze.columns if c != "_loaded_at_utc"]
     stamped = bronze.select(*cols, *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at))
-    rules = {
-        "amount_check": (amount.isNotNull() & ~amount.isin(*allowed_amounts), "incorrect amount", "correct amount"),
-        "period_check": (start.isNotNull() & end.isNotNull() & (start >= end), "invalid period", "valid period"),
-    }
-    return flag_rules(stamped, rules, "valid_subscription_invoice")
+    return flag_rules(stamped, invoice_rules(allowed_amounts), "valid_subscription_invoice")
 
 
 def silver_subscription_events(bronze: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
@@ -171,15 +173,10 @@ def silver_telemetry(bronze: DataFrame, loaded_at: dt.datetime | Column | None =
     JSON, lacks the key, or holds null, an object or an array there; numbers keep
     their written form (``12.50`` stays ``12.50``).
     """
-    doc = spread(bronze).withColumn("__doc", parse_document("payload_raw"))
-    fields = doc.select("*", *[json_field(F.col("__doc"), k).alias(f"__f_{k}") for k in PAYLOAD_KEYS])
-    kinds = fields.select("*", *[F.schema_of_variant(f"__f_{k}").alias(f"__k_{k}") for k in PAYLOAD_KEYS])
-    return kinds.select(
+    parsed = bronze.withColumn("__fields", parse_fields("payload_raw", PAYLOAD_KEYS))
+    return parsed.select(
         "event_id", "session_id", "event_type", "event_time", "event_date", "received_at_utc", "payload_raw",
-        *[
-            json_scalar_text("payload_raw", k, F.col(f"__f_{k}"), F.col(f"__k_{k}")).alias(f"payload_{k}")
-            for k in PAYLOAD_KEYS
-        ],
+        *[json_field_text("payload_raw", k, F.col("__fields")).alias(f"payload_{k}") for k in PAYLOAD_KEYS],
         "year", "day", "_month", "_source",
         *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at),
         fill_missing("vin").alias("vin"),

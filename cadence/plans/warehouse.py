@@ -15,11 +15,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cadence.operators.joins import sized_broadcast
+from cadence.operators.shape import spread
 from cadence.plans import bronze as B
 from cadence.plans import gold as G
 from cadence.plans import marts as M
 from cadence.plans import silver as S
-from cadence.sources.feeds import read_feed
+from cadence.sources.feeds import read_feed, read_landed_feed
 from cadence.sources.lookup import load_country_lookup
 from cadence.sources.schemas import FEED_NAMES
 
@@ -56,6 +57,11 @@ class Warehouse:
         """Read every feed from a table root (``<root>/<feed>.parquet``)."""
         return cls(spark, {name: read_feed(spark, root, name) for name in FEED_NAMES}, loaded_at)
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, lake: str, loaded_at: dt.datetime | Column | None = None) -> "Warehouse":
+        """Read every feed as it arrives, as JSON lines in partition folders and a CSV lookup."""
+        return cls(spark, {name: read_landed_feed(spark, lake, name) for name in FEED_NAMES}, loaded_at)
+
     @classmethod
     def from_published(
         cls,
@@ -133,7 +139,7 @@ class Warehouse:
 
     @model
     def silver_telemetry(self) -> DataFrame:
-        return S.silver_telemetry(self.bronze_telemetry, self.loaded_at)
+        return S.silver_telemetry(spread(self.bronze_telemetry), self.loaded_at)
 
     # ---------------------------------------------------------------- gold
     @model

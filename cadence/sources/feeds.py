@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from cadence.functions.json import STRICT
+from cadence.sources.lookup import read_country_csv
 from cadence.sources.schemas import FEEDS, FeedSpec
 
 
@@ -27,25 +30,38 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(root, name))
 
 
-def scan_json_feed(
-    spark: SparkSession,
-    root: str,
-    spec: FeedSpec | None = None,
-    *,
-    glob: str | None = None,
-    mode: str = "FAILFAST",
-) -> DataFrame:
+def scan_json_feed(spark: SparkSession, root: str, spec: FeedSpec, *, glob: str | None = None) -> DataFrame:
     """Read a newline-delimited JSON feed stored in ``key=value`` folders under ``root``.
 
-    The declared schema is used (partition columns included, so folder values land as
-    typed columns); ``FAILFAST`` makes a record that does not fit the schema stop the
-    job instead of turning into NULLs. ``glob`` (for example ``"month=2024-0*"``)
-    narrows the folders read while ``basePath`` keeps the partition columns.
+    The declared schema holds for fields and folder values alike, so ``2024-01`` stays text. A
+    line that is not one JSON object, or that holds a value of another type than declared, makes
+    the job fail instead of losing a field (a number for a time counts as seconds since 1970). Blank lines are skipped, and a folder without
+    files gives no rows. ``glob`` (for example ``"month=2024-0*"``) narrows the folders read.
     """
-    reader = spark.read.option("mode", mode).option("basePath", root)
-    if spec is not None:
-        reader = reader.schema(spec.schema)
-    return reader.json(f"{root.rstrip('/')}/{glob}" if glob else root)
+    path = f"{root.rstrip('/')}/{glob}" if glob else root
+    reader = spark.read.option("basePath", root)
+    folders = [name for name in reader.text(path).columns if name != "value"]
+    record = StructType([f for f in spec.schema if f.name not in folders])
+    if folders:
+        typed = StructType([StructField("value", StringType()), *[spec.schema[name] for name in folders]])
+        reader = reader.schema(typed)
+    # The parser stops after the first value of a text. As the first of two elements a line
+    # must be whole, or the second one is not found.
+    options = {**STRICT, "mode": "FAILFAST", "enableDateTimeParsingFallback": "false"}
+    pair = F.from_json(F.concat(F.lit("["), "value", F.lit(", {}]")), ArrayType(record), options)
+    lines = reader.text(path).where(F.trim("value") != "").select(*folders, F.explode(F.array(pair)).alias("pair"))
+    whole = (F.size("pair") == 2) & F.col("pair")[0].isNotNull()
+    broken = F.raise_error(F.lit(f"A line of {spec.name} is not one JSON object")).cast(ArrayType(record))
+    rows = lines.select(*folders, F.inline(F.when(whole, F.slice("pair", 1, 1)).otherwise(broken)))
+    return rows.select(*spec.schema.names)
+
+
+def read_landed_feed(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """Read one feed as it arrives, from its landing folder under ``lake``: the country lookup
+    from CSV, the others from JSON."""
+    spec = FEEDS[name]
+    folder = f"{lake.rstrip('/')}/{spec.folder}"
+    return read_country_csv(spark, folder) if name == "dim_country" else scan_json_feed(spark, folder, spec)
 
 
 def read_feed_partition(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -18,5 +18,8 @@ def load_country_lookup(countries: DataFrame) -> DataFrame:
 
 
 def read_country_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup from its CSV seed (header row, two text columns)."""
-    return spark.read.option("header", True).schema(COUNTRY_DDL).csv(path)
+    """Read the lookup from its CSV seed: a header row and two text columns, which may hold
+    quotes (doubled), line breaks and outer white space. Nothing is NULL, and ``""`` an empty
+    text. A row of another form fails the job."""
+    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
+    return spark.read.options(**options).schema(COUNTRY_DDL).csv(path)

@@ -1,18 +1,26 @@
 """Writing warehouse tables.
 
-Each table is a Parquet folder under the session's ``spark.sql.warehouse.dir``
-(``<warehouse>/<database>.db/<table>``), registered in the session catalog as an
-external table over that folder so other sessions and BI tools can read it by name.
-Writing replaces the folder's contents and re-registers the table, which works the
-same whether or not the catalog already knows it.
+Each table lives under ``<warehouse>/<database>.db/<table>`` and is registered in the session
+catalog as an external Parquet table, so other sessions and BI tools can read it by name.
+Every write goes to a new folder there, and only when it is complete does the catalog point to
+it, for the whole table or for the partitions written. A failed write therefore leaves the old
+version as it was. Files of earlier versions are never removed here; that is left to the
+retention rules of the store. Adding partitions needs the table in the catalog, so jobs that
+run in separate sessions need a persistent one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+#: Storage column of tables that are published in parts; readers do not see it.
+PART = "_part"
+
 
 def _split(table: str) -> tuple[str, str]:
     if "." in table:
@@ -22,21 +30,32 @@ def _split(table: str) -> tuple[str, str]:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    """Folder holding a warehouse table's files."""
+    """Folder holding all versions of a warehouse table."""
     db, name = _split(table)
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/{db}.db/{name}"
 
 
+def _new_folder(spark: SparkSession, table: str) -> str:
+    return f"{table_location(spark, table)}/{uuid.uuid4().hex}"
+
+
+def _drop_entry(spark: SparkSession, table: str) -> None:
+    """Drop a table or view from the catalog; no file is touched."""
+    db, _ = _split(table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
+
+
 def register_table(
     spark: SparkSession, table: str, location: str, schema: StructType, partition_col: str | None = None
 ) -> DataFrame:
     """(Re-)register ``table`` as an external Parquet table over ``location``.
 
     The schema is given, so a table without any row or file has its columns too."""
-    db, _ = _split(table)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _drop_entry(spark, table)
     partitioned = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
     columns = StructType([StructField(f.name, f.dataType) for f in schema]).toDDL()
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
@@ -45,22 +64,23 @@ def register_table(
     return spark.table(table)
 
 
-def write_table(df: DataFrame, table: str, partition_col: str | None = None) -> DataFrame:
-    """Replace a whole table (optionally partitioned) and return it read back, with
-    the columns in ``df``'s order.
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Deal rows by the partition they are written to. ``rebalance`` lets adaptive execution split
+    a large partition over several writers (and merge small ones)."""
+    return df.hint("rebalance", partition_col)
 
-    ``rebalance`` on the partition column lets adaptive execution split a large
-    partition over several writers (and merge small ones) instead of writing one
-    task per partition value.
-    """
-    spark = df.sparkSession
-    location = table_location(spark, table)
-    writer_df = df.hint("rebalance", partition_col) if partition_col else df
-    writer = writer_df.write.mode("overwrite").format("parquet")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.save(location)
-    return register_table(spark, table, location, df.schema, partition_col).select(*df.columns)
+
+def _write_files(df: DataFrame, location: str, partition_col: str | None, dealt: bool = False) -> None:
+    writer = (by_partition(df, partition_col) if partition_col and not dealt else df).write.format("parquet")
+    (writer.partitionBy(partition_col) if partition_col else writer).save(location)
+
+
+def write_table(df: DataFrame, table: str, partition_col: str | None = None, *, dealt: bool = False) -> DataFrame:
+    """Replace a whole table (optionally partitioned) and return it read back, with the columns
+    in ``df``'s order. ``dealt`` says that rows already lie :func:`by_partition`."""
+    location = _new_folder(df.sparkSession, table)
+    _write_files(df, location, partition_col, dealt)
+    return register_table(df.sparkSession, table, location, df.schema, partition_col).select(*df.columns)
 
 
 def write_month_partitioned(df: DataFrame, table: str, month_col: str) -> DataFrame:
@@ -68,19 +88,75 @@ def write_month_partitioned(df: DataFrame, table: str, month_col: str) -> DataFr
     return write_table(df, table, month_col)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition_col: str) -> DataFrame:
-    """Replace only the partitions of ``table`` present in ``df`` (dynamic partition
-    overwrite); the other partitions' files are not touched."""
+def _folders(spark: SparkSession, location: str, schema: StructType, partition_col: str) -> dict:
+    """Folder of each partition value found in the files just written."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    found = spark.read.schema(schema).parquet(location).select(F.col(partition_col).cast("string"), folder).distinct()
+    return {value: path for value, path in found.collect()}
+
+
+def _point_partitions(spark: SparkSession, table: str, partition_col: str, folders: dict, values: Iterable) -> None:
+    """Let the catalog read each partition from its new folder, and drop those left without one."""
+    for value in {*folders, *(None if v is None else str(v) for v in values)}:
+        spec = f"PARTITION (`{partition_col}` = " + ("NULL)" if value is None else f"'{value}')")
+        if value in folders:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folders[value]}'")
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folders[value]}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(table)
+
+
+def overwrite_partitions(df: DataFrame, table: str, partition_col: str, values: Iterable = ()) -> DataFrame:
+    """Replace only the partitions of ``table`` present in ``df``, and empty those of ``values``
+    that ``df`` has no rows for; the other partitions' files are not touched."""
     spark = df.sparkSession
-    location = table_location(spark, table)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format("parquet")
-        .save(location)
-    )
-    return register_table(spark, table, location, df.schema, partition_col)
+    if not spark.catalog.tableExists(table):
+        return write_table(df, table, partition_col)
+    location = _new_folder(spark, table)
+    _write_files(df, location, partition_col)
+    _point_partitions(spark, table, partition_col, _folders(spark, location, df.schema, partition_col), values)
+    return spark.table(table).select(*df.columns)
+
+
+class NewParts:
+    """Parts of a published table, written but not yet visible to its readers.
+
+    The table is stored as ``<database>_parts.<name>``, partitioned by the text column ``_part``,
+    and published as a view with the other columns of ``df``. A ``df`` without ``_part`` is a
+    single part. ``parts`` lists the parts that ``df`` stands for, also those without rows; None
+    replaces the whole table.
+    """
+
+    def __init__(self, df: DataFrame, table: str, parts: Iterable[str] | None = None):
+        self.spark, self.table, self.parts = df.sparkSession, table, parts
+        db, name = _split(table)
+        self.store, self.columns = f"{db}_parts.{name}", [c for c in df.columns if c != PART]
+        rows = df if PART in df.columns else df.withColumn(PART, F.lit("all"))
+        self.schema, self.location = rows.schema, _new_folder(self.spark, self.store)
+        _write_files(rows, self.location, PART)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The new parts, read from their files."""
+        return self.spark.read.schema(self.schema).parquet(self.location)
+
+    def show(self) -> None:
+        """Make the new parts visible."""
+        if self.parts is None or not self.spark.catalog.tableExists(self.store):
+            register_table(self.spark, self.store, self.location, self.schema, PART)
+        else:
+            folders = _folders(self.spark, self.location, self.schema, PART)
+            _point_partitions(self.spark, self.store, PART, folders, self.parts)
+        _drop_entry(self.spark, self.table)
+        self.spark.sql(f"CREATE VIEW {self.table} AS SELECT {', '.join(f'`{c}`' for c in self.columns)} FROM {self.store}")
+
+
+def current_version(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that a table or view has now, also after later versions replace them."""
+    now = spark.table(table)
+    files = now.inputFiles()
+    return spark.read.schema(now.schema).parquet(*files) if files else spark.createDataFrame([], now.schema)
 
 
 def publish(df: DataFrame, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence.plans.bronze import bronze_subscription_events
 from cadence.plans.silver import silver_subscription_events
 from cadence.sources.schemas import FEEDS
+from cadence.streaming.results import open_result
 
 
 def ingest_billing_events(
@@ -34,6 +35,7 @@ def ingest_billing_events(
     raw = reader.parquet(source)
     distinct = raw.dropDuplicates(raw.columns)
     cleaned = silver_subscription_events(bronze_subscription_events(distinct, loaded_at), loaded_at)
+    open_result(spark, target, cleaned.schema, "_month")
     return (
         cleaned.writeStream.format("parquet")
         .partitionBy("_month")

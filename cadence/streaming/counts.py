@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cadence.functions.dates import utc_hour
+from cadence.streaming.results import open_result, read_result
 from cadence.streaming.telemetry import telemetry_stream
 
 
+#: Counts as each batch writes them.
+BATCH_COUNTS = StructType.fromDDL("hour TIMESTAMP, event_type STRING, events BIGINT, batch_id BIGINT")
+
+
 def hourly_event_counts(
     spark: SparkSession, source: str, result: str, checkpoint: str, *, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
@@ -24,6 +30,8 @@ def hourly_event_counts(
         utc_hour("event_time").alias("hour"), "event_type"
     )
 
+    open_result(spark, result, BATCH_COUNTS, "batch_id")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("hour", "event_type").agg(F.count(F.lit(1)).alias("events"))
         (
@@ -44,5 +52,5 @@ def hourly_event_counts(
 
 def read_hourly_counts(spark: SparkSession, result: str) -> DataFrame:
     """The count per (hour, event_type) over all batches so far."""
-    changes = spark.read.parquet(result)
+    changes = read_result(spark, result, BATCH_COUNTS)
     return changes.groupBy("hour", "event_type").agg(F.sum("events").cast("long").alias("events"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence.plans.bronze import bronze_telemetry
 from cadence.plans.silver import silver_telemetry
 from cadence.sources.schemas import FEEDS
+from cadence.streaming.results import open_result
 
 
 def telemetry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,6 +38,7 @@ def ingest_telemetry(
     loses nor duplicates rows; repeats in the input stay repeats.
     """
     parsed = silver_telemetry(bronze_telemetry(telemetry_stream(spark, source, max_files_per_trigger), loaded_at), loaded_at)
+    open_result(spark, target, parsed.schema, "_month")
     return (
         parsed.writeStream.format("parquet")
         .partitionBy("_month")

@@ -20,7 +20,8 @@ D = dt.date
     ("text", "expected"),
     [
         ('{"k":12.50}', "12.50"), ('{"k":1} xyz', None), ('{"k":1}]', None), ('{"k":1}{"k":2}', None),
-        ('{"m":{"k":12.0},"k":12.00}', "12.00"), ('{"k":1,"k":2}', None), (' {"k":"a"} ', "a"),
+        ('{"m":{"k":12.0},"k":12.00}', "12.00"), ('{"k":1,"k":2.50}', "2.50"), (' {"k":"a"} ', "a"),
+        ('{"k":"a","m":{"z":1,"z":2}}', "a"), ("{'k':1}", None), ('{"k":-0}', "-0"), ('{"k":{"z":1,"z":2}}', None),
     ],
 )
 def test_json_counts_only_if_the_whole_text_is_valid(spark, text, expected):

@@ -58,7 +58,7 @@ def test_month_partitioned_write_round_trips(spark, small):
     landed = warehouse.land_invoices(spark, small)
     raw = read_feed(spark, small, "subscription_invoices")
     assert landed.count() == raw.count()
-    folders = {p.name for p in local(table_location(spark, "bronze.subscription_invoices")).iterdir() if p.is_dir()}
+    folders = {Path(f).parent.name for f in landed.inputFiles()}
     assert folders == {f"_month={r[0]}" for r in landed.select("_month").distinct().collect()}
     again = write_month_partitioned(landed.limit(5), "bronze.subscription_invoices_copy", "_month")
     assert again.count() == 5
@@ -67,10 +67,10 @@ def test_month_partitioned_write_round_trips(spark, small):
 def test_refresh_rewrites_only_the_refreshed_month(spark, small):
     full = warehouse.check_invoices(spark, small)
     location = local(table_location(spark, SILVER_TABLES["subscription_invoices"]))
-    before = {p.name: os.path.getmtime(p) for p in location.glob("_month=*/*.parquet")}
+    before = {p.name: os.path.getmtime(p) for p in location.glob("*/_month=*/*.parquet")}
     refreshed = pipeline.refresh_invoice_month(spark, small)
-    after = {p.name: os.path.getmtime(p) for p in location.glob("_month=*/*.parquet")}
-    june = {p.name for p in location.glob("_month=2024-06-01/*.parquet")}
+    after = {p.name: os.path.getmtime(p) for p in location.glob("*/_month=*/*.parquet")}
+    june = {p.name for p in location.glob("*/_month=2024-06-01/*.parquet")}
     assert {n: t for n, t in before.items() if n not in june and n in after} == {
         n: t for n, t in after.items() if n not in june and n in before
     }
