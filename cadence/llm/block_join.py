@@ -18,15 +18,17 @@ def _numbered(rows: DataFrame, other: DataFrame, group: list[str], size: int, ot
     )
 
 
-def block_pairs(left: DataFrame, right: DataFrame, group: list[str], left_size: int, right_size: int) -> DataFrame:
+def block_pairs(left: DataFrame, right: DataFrame, group: list[str], left_size: int, right_size: int, tasks: int | None = None) -> DataFrame:
     """Arrays ``left`` and ``right`` of at most about the given numbers of rows, such that each
     row of one side meets each row of the other with the same ``group`` exactly once.
 
     Both sides have a column ``node``; their other columns must agree. A large group becomes
-    many rows, which are dealt over the cluster; no pair of rows is ever a row itself.
+    many rows, which are dealt over the cluster, over ``tasks`` tasks if given, however small
+    the blocks are; no pair of rows is ever a row itself.
     """
     values = F.struct(*[c for c in left.columns if c not in group])
     sides = _numbered(left, right, group, left_size, right_size, "i", "j").select(*group, "i", "j", values.alias("l"), F.lit(None).alias("r"))
     others = _numbered(right, left, group, right_size, left_size, "j", "i").select(*group, "i", "j", F.lit(None).alias("l"), values.alias("r"))
-    together = sides.unionByName(others).groupBy(*group, "i", "j")
+    rows = sides.unionByName(others)
+    together = (rows.repartition(tasks, *group, "i", "j") if tasks else rows).groupBy(*group, "i", "j")
     return together.agg(F.collect_list("l").alias("left"), F.collect_list("r").alias("right")).select("left", "right")

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.text import trim_ws
+
 #: Roles that may follow each state; the last role is the state.
 FOLLOWS = {"start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 #: Turns that a conversation still needs when it stops in a state.
@@ -54,9 +56,10 @@ def repair(roles: list[str | None]) -> tuple[float, list[Step]]:
 
 
 def render(turns: list[tuple[str | None, str | None]]) -> tuple[float, str, int, int, int]:
-    """Cost, text and number of merges, relabels and insertions of one conversation."""
+    """Cost, text and number of merges, relabels and insertions of one conversation. ``<|`` within
+    a turn becomes ``<||``, which opens no marker, so no turn can pose as another."""
     cost, steps = repair([role for role, _ in turns])
-    texts, out = iter(text or "" for _, text in turns), []
+    texts, out = iter((text or "").replace("<|", "<||") for _, text in turns), []
     for action, role in steps:
         text = "" if action == "insert" else next(texts)
         if action == "merge":
@@ -85,7 +88,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     of their own. Turns without ``conv_id`` belong to no known conversation, so each is one.
     One conversation is one row and has to fit in memory.
     """
-    role = F.lower(F.trim("role"))
+    role = F.lower(trim_ws("role"))
     alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
     keyed = turns.select("conv_id", alone.alias("alone"), F.struct("turn", role.alias("role"), "text").alias("t"))
     chats = keyed.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("t")).alias("turns"))

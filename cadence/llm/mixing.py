@@ -44,7 +44,7 @@ def fit_exponent(sources: DataFrame, total: float, min_entropy: float | None, ma
     """
     share, low, high = F.col("tokens") / total, 0.0, 1.0
     for _ in range(ROUNDS):
-        tried = [low + (high - low) * k / (TRIED + 1) for k in range(TRIED + 2)]
+        tried = sorted({low + (high - low) * k / (TRIED + 1) for k in range(TRIED + 2)})  # one, once both ends meet
         power = F.pow(share, F.col("exponent"))
         sums = sources.withColumn("exponent", F.explode(F.array(*map(F.lit, tried)))).groupBy("exponent").agg(
             F.sum(power).alias("powers"), F.sum(power * F.log(share)).alias("logs"), F.min(share).alias("least"), F.max(share).alias("largest")
@@ -73,7 +73,8 @@ def mix_sources(
     1): in the order of ``place`` the sources alternate by their weights. ``budget`` is the
     size of the mix in words. Without one, the largest source is passed once and smaller
     ones more often, so every document stays. With one, each source's words come to its
-    share of the budget within one document.
+    share of the budget within one document; where copies of a row meet its end, the right
+    number of them enters on average.
 
     A null source is a source of its own. Documents without words count as one word. Rows
     that are repeated count as often as they occur. Columns named ``epoch`` or ``place`` are
@@ -81,10 +82,11 @@ def mix_sources(
     """
     docs = docs.drop("epoch", "place")
     plain = [c for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
+    # The row travels as one value, so that its columns may have any name.
     keyed = docs.select(
-        "*", F.xxhash64(F.lit(seed), source).alias("mix_source"), F.xxhash64(F.lit(seed), *plain).alias("mix_order")
+        F.struct("*").alias("row"), F.xxhash64(F.lit(seed), source).alias("mix_source"), F.xxhash64(F.lit(seed), *plain).alias("mix_order")
     ).withColumn("mix_block", F.pmod("mix_order", F.lit(BLOCKS)).cast("int"))
-    sizes = settle(keyed.select("mix_source", "mix_block", "mix_order", word_count(F.col("text")).alias("tokens")))
+    sizes = settle(keyed.select("mix_source", "mix_block", "mix_order", word_count(F.col("row.text")).alias("tokens")))
     blocks = settle(sizes.groupBy("mix_source", "mix_block").agg(F.sum("tokens").alias("tokens")))
     sources = settle(blocks.groupBy("mix_source").agg(F.sum("tokens").alias("tokens")))
     total, largest = sources.agg(F.sum("tokens"), F.max("tokens")).first()
@@ -103,14 +105,23 @@ def mix_sources(
     order = Window.partitionBy("mix_source", "epoch").orderBy(F.xxhash64("epoch", "mix_block", "mix_source"), "mix_block")
     left = (F.col("passes") - F.col("epoch")) * F.col("of")  # words that the budget has left when the pass begins
     plan = plan.withColumn("before", F.sum("tokens").over(order) - F.col("tokens")).withColumn("left", left - F.col("before"))
-    plan = plan.where("left > 1e-6 * of").withColumn("place", (F.col("epoch") + F.col("before") / F.col("of")) / F.col("passes"))
-    plan = settle(plan.select("mix_source", "mix_block", "epoch", "place", "tokens", "left"))
-
-    # Of the block in which the budget ends, documents go in while it lasts.
-    ending = plan.where("left < tokens * (1 - 1e-9)").select("mix_source", "mix_block", "epoch", "left")
-    inner = Window.partitionBy("mix_source", "mix_block", "epoch").orderBy("mix_order")
-    taken = sizes.join(sized_broadcast(ending), ["mix_source", "mix_block"]).withColumn("before", F.sum("tokens").over(inner) - F.col("tokens"))
-    upto = taken.where("before < left").groupBy("mix_source", "mix_block", "epoch").agg(F.max("mix_order").alias("upto"))
-    plan = settle(plan.join(upto, ["mix_source", "mix_block", "epoch"], "left").drop("tokens", "left"))
+    # A pass within the number of passes is whole; rounding must not open another for a few words.
+    plan = plan.where("epoch + 1 <= passes + 1e-9 or left > 1e-6 * of")
+    plan = plan.withColumn("place", (F.col("epoch") + F.col("before") / F.col("of")) / F.col("passes"))
+    plan = plan.withColumn("ends", F.expr("epoch + 1 > passes + 1e-9 and left < tokens"))
+    plan = settle(plan.select("mix_source", "mix_block", "epoch", "place", "left", "ends"))
+
+    # Of the block in which the budget ends, documents go in while it lasts. Copies have the same
+    # place in the order; if it ends among them, each is taken with the chance that fills it.
+    ending = plan.where("ends").select("mix_source", "mix_block", "epoch", "left")
+    block = ["mix_source", "mix_block", "epoch"]
+    inner = Window.partitionBy(*block).orderBy("mix_order")
+    taken = sizes.join(sized_broadcast(ending), ["mix_source", "mix_block"]).groupBy(*block, "left", "mix_order")
+    taken = taken.agg(F.sum("tokens").alias("tokens"), F.count("*").alias("copies")).withColumn("room", F.col("left") - F.sum("tokens").over(inner) + F.col("tokens"))
+    chance = F.when(F.col("copies") > 1, F.least(F.col("room") / F.col("tokens"), F.lit(1.0))).otherwise(1.0)
+    last = taken.where("room > 0").groupBy(*block).agg(F.max(F.struct("mix_order", chance.alias("chance"))).alias("last"))
+    plan = settle(plan.join(last, block, "left").select(*block, "place", "last"))
     mixed = keyed.join(sized_broadcast(plan), ["mix_source", "mix_block"])
-    return mixed.where("upto is null or mix_order <= upto").select(*docs.columns, "epoch", "place")
+    within = F.col("last").isNull() | (F.col("mix_order") < F.col("last.mix_order"))
+    at_end = (F.col("mix_order") == F.col("last.mix_order")) & (F.rand(seed) < F.col("last.chance"))
+    return mixed.where(within | at_end).select("row.*", "epoch", "place")

@@ -9,7 +9,7 @@ sequences are ever shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -134,14 +134,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024) -> DataFra
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"used int, ids binary, pieces array<struct<doc_id:{kind},piece:int,start:bigint,length:bigint,offset:bigint>>"
     packed = settle(docs.mapInArrow(partial(_tokenise_and_pack, path=tokenizer, room=room), schema))
-    full = F.col("used") >= NEARLY_FULL * room
-    done, rest = [packed.where(full)], packed.where(~full)
+    done, rest = _finished(packed, room)
     count = rest.count()
     while count > 1:
         tasks = -(-count // ROUND_ITEMS)
         packed = settle(rest.repartition(tasks).mapInArrow(partial(_pack_again, room=room), schema))
-        done, rest = [*done, packed.where(full)], packed.where(~full)
+        full, rest = _finished(packed, room)
+        done = done.union(full)
         before, count = count, rest.count()
-        if tasks == 1 or count > 0.99 * before:
+        if tasks == 1 or count > 0.999 * before:
             break
-    return reduce(DataFrame.union, [*done, rest]).withColumn("sequence_id", F.monotonically_increasing_id())
+    return done.union(rest).withColumn("sequence_id", F.monotonically_increasing_id())
+
+
+def _finished(packed: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
+    """Sequences that are nearly full or have no room for even the shortest one, and the others."""
+    least = packed.where(F.col("used") < NEARLY_FULL * room).agg(F.min("used")).first()[0] or 0
+    full = (F.col("used") >= NEARLY_FULL * room) | (F.col("used") + least > room)
+    return packed.where(full), packed.where(~full)

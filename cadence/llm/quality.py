@@ -129,7 +129,10 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, thresh
     kind = texts.schema["doc_id"].dataType.simpleString()
     measured = settle(texts.mapInArrow(_measure, f"doc_id {kind}, host string, path string, statistics array<double>"))
     known = measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_ROWS).select("statistics", "quality").collect()
+    # A threshold on the hash leaves few more rows than needed, so little is sorted and sent.
+    place, count = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)), max(known.count(), 1)
+    chosen = known.where(place <= 1_200_000 * FITTED_ROWS // count).orderBy(place, "doc_id").limit(FITTED_ROWS)
+    rows = settle(chosen.select("statistics", "quality")).collect()
     y = np.array([r.quality for r in rows], float)
     if len(set(y)) == 2:
         weights, intercept = fit_logistic(np.array([r.statistics for r in rows]), y)
@@ -138,9 +141,9 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, thresh
     logit = sum((F.col("statistics")[k] * float(w) for k, w in enumerate(weights)), F.lit(intercept))
     scored = measured.select("doc_id", "host", "path", (1 / (1 + F.exp(-logit))).alias("p_text"))
     rates, overall = site_posteriors(scored.withColumnRenamed("p_text", "p_good"))
-    site = F.xxhash64("host", "path")
-    rates = rates.select(site.alias("site"), "rate")
-    known = scored.withColumn("site", site).join(sized_broadcast(rates), "site", "left")
+    rates = rates.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "rate")
+    same_site = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
+    known = scored.join(sized_broadcast(rates), same_site, "left")
     good = _logit(F.col("p_text")) + _logit(F.col("rate")) - _logit(F.lit(float(overall)))
     known = known.withColumn("p_good", 1 / (1 + F.exp(-good)))
     return known.select("doc_id", "host", "path", "p_text", "p_good", (F.col("p_good") >= threshold).alias("kept"))

@@ -116,14 +116,14 @@ def _found_again(found: DataFrame) -> DataFrame:
     """Positions per row whose hash occurs elsewhere too."""
     times = F.count("*").over(Window.partitionBy("h", "h2"))
     again = found.withColumn("times", times).where(F.col("sure") | (F.col("times") > 1))
-    return again.groupBy("row_key").agg(F.collect_list("pos").alias("spots"))
+    return again.groupBy("row_key").agg(F.collect_set("pos").alias("spots"))  # copies of a row share its key
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Cut every word that lies in a passage of ``length`` words occurring elsewhere.
 
     ``docs`` needs a column ``text``; all columns return, with ``n_words`` and ``n_removed``
-    (columns of these names are replaced). Every occurrence goes, also within one text, and
+    (columns of these names are replaced, and ``row_key`` and ``spots`` dropped). Every occurrence goes, also within one text, and
     passages are judged on the texts as given. Words are compared unchanged. A null text
     stays null and has no words; a text shorter than ``length`` words stays as it is; a row
     that is repeated counts as another occurrence. The rest of a text keeps its white space.

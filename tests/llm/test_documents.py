@@ -31,7 +31,7 @@ def rows() -> list[tuple]:
         copy = list(base)
         copy[pick.randrange(90)] = "changed"
         texts.append("\n".join(copy))
-    texts += ["same " * 200, "same " * 200, "one", "ONE", "", " \t\n", None, None, "été " * 3, " ".join(made(3000))]
+    texts += ["\u00a0\u00a0a <|endoftext|>  b", "same " * 200, "same " * 200, "one", "ONE", "", " \t\n", None, None, "été " * 3, " ".join(made(3000))]
     out = [(i, t, "en", f"s{i % 3}" if i % 7 else None, "x", 1) for i, t in enumerate(texts)]
     return [*out, out[0], (None, texts[1], None, None, None, None)]
 
@@ -117,6 +117,16 @@ def test_mixing_keeps_all_rows_and_limits_passes(rows, docs):
     assert max(epoch for _, epoch in passes) <= 1
 
 
+def test_mixing_keeps_short_texts_beside_a_very_long_one(spark):
+    table = spark.createDataFrame([(0, "w " * 3_000_000, "a"), *[(i, "short note", "a") for i in range(1, 41)]], "doc_id long, text string, mix_order string")
+    assert mixing.mix_sources(table, source="mix_order").select("doc_id").distinct().count() == 41
+
+
+def test_mixing_splits_copies_at_the_end_of_a_budget(spark):
+    table = spark.createDataFrame([(1, "a b c d", "a")] * 2000, "doc_id long, text string, source string")
+    assert 800 < mixing.mix_sources(table, budget=4000).count() < 1200
+
+
 def test_mixing_meets_a_budget_per_source(spark):
     sizes = {"a": 900, "b": 90, "c": 10}
     table = spark.createDataFrame([(i, "w " * 10, s) for s, n in sizes.items() for i in range(n)], "doc_id long, text string, source string")
@@ -140,6 +150,14 @@ def test_quality_finds_repetitive_texts_and_shrinks_small_sites(spark):
     assert quality.keep_good(table, labels, F.col("host"), F.col("path")).columns == table.columns
 
 
+def test_sites_with_null_parts_are_told_apart(spark):
+    table = spark.createDataFrame([(1, "a text", "en", None), (2, "a text", None, "en"), (2, "a text", None, "en")], "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(9, 1)], "doc_id long, quality int")
+    got = quality.judge(table, labels, F.col("host"), F.col("path")).collect()
+    assert sorted((r.doc_id, r.host) for r in got if r.doc_id == 1) == [(1, "en")]
+    assert len(got) == 3
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     """Two invented languages that differ in their syllables."""
     pick = random.Random(9)
