@@ -23,9 +23,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = settle(near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    return docs.join(sized_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates. Rows are told apart by numbers of their
+    own, so one also stays of rows that share an id or have none."""
+    numbered = settle(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    texts = numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    copies = settle(near_dedup.near_duplicates(texts).where("not kept").select(F.col("doc_id").alias("number")))
+    return numbered.join(sized_broadcast(copies), "number", "left_anti").select("row.*")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat the documents of small sources, twice at most; every document stays."""
+    """Repeat the documents of small sources, twice at most; every document stays. The order of
+    the mix is left out, since packing goes by length."""
     return mixing.mix_sources(docs, max_repeats=2.0).select(docs.columns)
 
 
