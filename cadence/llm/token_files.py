@@ -29,7 +29,7 @@ from cadence.llm.storage import settle
 from cadence.llm.tokens import encoder
 from cadence.llm.words import blocks
 
-#: The dictionary is trained on so many documents at most, none longer than so many characters.
+#: The dictionary is trained on about so many documents, none longer than so many characters.
 SAMPLE, SAMPLE_CHARS = 2_000, 20_000
 DICTIONARY_BYTES = 65_536
 #: Frames of a block, in bytes and in number; a larger frame is a block of its own.
@@ -118,7 +118,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sample = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE).select("text")
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
+    sample = short.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1).repartition(1)
     trained = sample.mapInArrow(partial(_train, tokenizer=tokenizer), "content binary").first()
     content = bytes(trained.content) if trained else b""
     name = hashlib.sha256(content).hexdigest()
