@@ -5,7 +5,7 @@
     python -m cadence run build_warehouse --root /data/feeds
     python -m cadence run mart_invoices --root /data/feeds --output /data/out/mart_invoices
 
-``--output`` writes the result as Parquet (replacing that folder); otherwise the
+``--output`` writes the result as Parquet to a new folder; otherwise the
 first ``--show`` rows are printed.
 """
 
@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cadence.jobs import operations, pipeline, quality, revenue, warehouse
+from cadence.jobs import monthly, operations, pipeline, quality, revenue, subscriptions, warehouse
 from cadence.session import build_session
 
-MODULES = (warehouse, revenue, quality, operations, pipeline)
+MODULES = (warehouse, revenue, subscriptions, quality, operations, pipeline, monthly)
 
 
 def jobs() -> dict:
@@ -38,7 +38,7 @@ def main() -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding <feed>.parquet for each feed")
-    run.add_argument("--output", help="write the result as Parquet to this folder")
+    run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", help="Spark master (default: from the environment)")
     args = parser.parse_args()
@@ -50,7 +50,7 @@ def main() -> None:
     spark = build_session(f"cadence-{args.job}", args.master)
     df = available[args.job](spark, args.root)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     else:
         df.show(args.show, truncate=False)
 

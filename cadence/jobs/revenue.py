@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import (
+    MARTS_DATABASE,
     RECONCILIATION_YEAR,
     REPORT_DATE,
     TERMS_DATE,
@@ -16,6 +17,7 @@ from cadence.jobs.common import (
 )
 from cadence.plans import measures as K
 from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
+from cadence.sources.sinks import publish
 
 
 def daily_mrr_total(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -51,7 +53,7 @@ def arr_from_invoices(spark: SparkSession, root: str) -> DataFrame:
 def arr_month_end_snapshot(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Month-end snapshot of active, non-cancelled contracts priced by valid version."""
     wh = warehouse(spark, root)
-    return K.arr_month_end_snapshot(wh.mart_subscription_terms, wh.dim_subscription_plan, as_of)
+    return K.arr_month_end_snapshot(wh.mart_subscription_terms, wh.plan_versions, as_of)
 
 
 def arr_by_snapshot(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -67,19 +69,19 @@ def arr_movement_monthly(spark: SparkSession, root: str, as_of: dt.date = REPORT
 def total_arr(spark: SparkSession, root: str, on: dt.date = REPORT_DATE) -> DataFrame:
     """Point-in-time ARR by plan, priced by plan version key."""
     wh = warehouse(spark, root)
-    return K.total_arr(wh.mart_subscription_terms, wh.dim_subscription_plan, on)
+    return K.total_arr(wh.mart_subscription_terms, wh.plan_versions, on)
 
 
 def total_arr_by_lookup(spark: SparkSession, root: str, on: dt.date = REPORT_DATE) -> DataFrame:
     """Point-in-time ARR by plan, priced by the version valid on the date."""
     wh = warehouse(spark, root)
-    return K.total_arr_by_lookup(wh.mart_subscription_terms, wh.dim_subscription_plan, on)
+    return K.total_arr_by_lookup(wh.mart_subscription_terms, wh.plan_versions, on)
 
 
 def new_arr(spark: SparkSession, root: str, on: dt.date = REPORT_DATE) -> DataFrame:
     """ARR of contracts starting in the month of the date, by plan."""
     wh = warehouse(spark, root)
-    return K.new_arr(wh.mart_subscription_terms, wh.dim_subscription_plan, on)
+    return K.new_arr(wh.mart_subscription_terms, wh.plan_versions, on)
 
 
 def point_in_time_mrr(spark: SparkSession, root: str, on: dt.date = REPORT_DATE) -> DataFrame:
@@ -97,7 +99,15 @@ def arr_trend(
 ) -> DataFrame:
     """Daily point-in-time ARR by plan across a date range."""
     wh = warehouse(spark, root)
-    return K.arr_trend(wh.mart_subscription_terms, wh.dim_subscription_plan, start, end)
+    return K.arr_trend(wh.mart_subscription_terms, wh.plan_versions, start, end)
+
+
+def arr_dashboard(spark: SparkSession, root: str, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
+    """All measures of recurring revenue per day, plan and billing cycle, published as
+    ``marts.arr_dashboard``."""
+    wh = warehouse(spark, root)
+    daily = K.arr_dashboard(wh.mart_subscription_terms, wh.plan_versions, wh.mart_invoices, start, end)
+    return publish(daily, f"{MARTS_DATABASE}.arr_dashboard")
 
 
 def terms_as_of(spark: SparkSession, root: str, on: dt.date = TERMS_DATE) -> DataFrame:
@@ -110,11 +120,11 @@ def arr_definitions_reconciliation(
 ) -> DataFrame:
     """The four recurring-revenue definitions at each month-end of a year."""
     wh = warehouse(spark, root)
-    snapshot = K.arr_by_snapshot(K.arr_month_end_snapshot(wh.mart_subscription_terms, wh.dim_subscription_plan, as_of))
+    snapshot = K.arr_by_snapshot(K.arr_month_end_snapshot(wh.mart_subscription_terms, wh.plan_versions, as_of))
     return K.arr_definitions_reconciliation(
         spark,
         wh.mart_subscription_terms,
-        wh.dim_subscription_plan,
+        wh.plan_versions,
         snapshot,
         K.monthly_invoice_mrr_arr(wh.mart_invoices),
         K.period_end_mrr(wh.mart_invoices, as_of),

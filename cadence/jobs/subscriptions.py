@@ -52,3 +52,14 @@ def churn_attribution(spark: SparkSession, root: str, as_of: dt.date = REPORT_DA
     events = warehouse(spark, root).silver_subscription_events
     terms, telemetry = read_feed(spark, root, "subscription_terms"), read_feed(spark, root, "telemetry_machine")
     return S.churn_attribution(terms, events, _latest_invoices(spark, root), telemetry, as_of)
+
+
+def deferred_revenue_monthly(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Subscription money received and earned per month and plan, with the balances between them."""
+    return S.deferred_revenue(_latest_invoices(spark, root), as_of)
+
+
+def machine_ownership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned each machine when, with the subscription money and use of that time."""
+    sell_out, telemetry = warehouse(spark, root).silver_sell_out, read_feed(spark, root, "telemetry_machine")
+    return S.machine_ownership(sell_out, _latest_invoices(spark, root), telemetry)

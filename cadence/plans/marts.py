@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cadence.functions.cycles import MRR_CYCLE_MONTHS, cycle_months
 from cadence.functions.dates import utc_date
 from cadence.functions.literals import date_literal
+from cadence.functions.text import NOT_AVAILABLE
 from cadence.operators.calendar import expand_days
 
 INVOICE_COLUMNS = (
@@ -109,10 +110,16 @@ def latest_owner_attribution(sell_out_mart: DataFrame, customers: DataFrame, dis
     return vin_attribution(latest, customers, distributors)
 
 
-def attribute_by_vin(fact: DataFrame, attribution: DataFrame) -> DataFrame:
+def attribute_by_vin(fact: DataFrame, attribution: DataFrame, missing: str | None = None) -> DataFrame:
     """Left join a fact to the VIN attribution: a VIN with two owners doubles the row;
-    unsold machines and NULL VINs get NULL keys."""
-    joined = fact.join(attribution, fact["vin"] == F.col("__attr_vin"), "left")
+    unsold machines, NULL VINs and the filler ``missing`` get NULL keys.
+
+    Rows without a machine match nothing. They are given many different keys, none of them a
+    VIN, so that they are dealt over the cluster instead of meeting in one task."""
+    vin = fact["vin"]
+    none = vin.isNull() if missing is None else vin.isNull() | (vin == missing)
+    scattered = F.concat(F.lit("\0"), F.pmod(F.xxhash64(fact.columns[0]), F.lit(4096)).cast("string"))
+    joined = fact.join(attribution, F.when(none, scattered).otherwise(vin) == F.col("__attr_vin"), "left")
     return joined.drop("__attr_vin")
 
 
@@ -184,7 +191,7 @@ def mart_subscription_terms(
 
 def mart_telemetry(fact: DataFrame, attribution: DataFrame) -> DataFrame:
     """Telemetry attributed by VIN; the filler VIN and unsold machines get NULL keys."""
-    return attribute_by_vin(fact, attribution)
+    return attribute_by_vin(fact, attribution, missing=NOT_AVAILABLE)
 
 
 def equipment_revenue(sell_out_mart: DataFrame) -> DataFrame:

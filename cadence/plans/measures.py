@@ -17,13 +17,12 @@ integer for monthly, quarterly and yearly cycles) and are divided once at the en
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from collections.abc import Mapping
-
 from cadence.functions.cycles import annual_factor, annualise
 from cadence.functions.dates import utc_date
 from cadence.functions.literals import date_literal
@@ -322,6 +321,41 @@ def arr_trend(
     return totals.select("day", *by, F.col("annual").alias("total_arr_dkk"))
 
 
+DASHBOARD_MEASURES = ("total_arr_dkk", "new_arr_dkk", "active_subscriptions", "invoiced_mrr", "first_invoice_arr_dkk")
+
+
+def arr_dashboard(terms_mart: DataFrame, plans: DataFrame, invoices_mart: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """All measures of recurring revenue per day, plan and billing cycle, so that slices add up.
+
+    Plan and cycle are the contract's for point-in-time ARR, new ARR, active contracts and MRR,
+    and the invoice's for invoiced MRR and first-invoice ARR. Monthly measures repeat on each day
+    of their month. A day has a row for a plan and cycle if any measure has rows for them."""
+    by = ["plan", "billing_cycle"]
+    priced = priced_by_plan_key(terms_mart, plans)
+    ends = [F.col("start_date"), F.col("end_date")]
+    billed = active_invoice_rows(invoices_mart, end)
+    units = {"invoiced_mrr": mrr_units(F.col("amount_dkk"), F.col("billing_cycle"))}
+    month = F.trunc("start_date", "month").alias("month")
+    monthly = [
+        priced.where("start_date is not null").groupBy(month, *by).agg(F.sum("annual").alias("new_arr_dkk")),
+        new_arr_first_invoice(invoices_mart, by).withColumnRenamed("new_arr_dkk", "first_invoice_arr_dkk").where("month is not null"),
+    ]
+    days = F.sequence(F.greatest("month", F.lit(start)), F.least(F.last_day("month"), F.lit(end)))
+    within = (F.col("month") <= F.lit(end)) & (F.last_day("month") >= F.lit(start))
+    parts = [
+        daily_interval_totals(priced, *ends, by, {"total_arr_dkk": F.col("annual")}, start, end).drop("rows"),
+        daily_interval_totals(terms_mart, *ends, by, {}, start, end, count_col="active_subscriptions"),
+        daily_interval_totals(billed, F.col("period_start"), F.col("period_end"), by, units, start, end).drop("rows"),
+        *[m.where(within).withColumn("day", F.explode(days)).drop("month", "new_subscriptions") for m in monthly],
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = rows.groupBy("day", *by).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in DASHBOARD_MEASURES])
+    return sums.select(
+        "day", *by, "total_arr_dkk", "new_arr_dkk", "active_subscriptions", (F.col("total_arr_dkk") / 12).alias("mrr_dkk"),
+        (F.col("invoiced_mrr") / 12).alias("invoiced_mrr_dkk"), "first_invoice_arr_dkk",
+    )
+
+
 def terms_as_of(terms: DataFrame, on: dt.date | Column, mode: str = "latest") -> DataFrame:
     """The contract version in force at ``on`` for each subscription id (NULL one id).
 

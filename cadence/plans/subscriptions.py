@@ -21,6 +21,7 @@ from cadence.functions.text import trim_ws
 from cadence.operators.calendar import month_ends_in
 from cadence.operators.shape import flag_rules
 from cadence.plans.analytics import dedup_telemetry_events, subscription_lifecycle
+from cadence.plans.gold import PLAN_HISTORY_END
 from cadence.plans.incremental import INVOICE_VERSION_ORDER
 from cadence.plans.marts import mrr_units
 from cadence.plans.silver import invoice_rules
@@ -234,3 +235,68 @@ def churn_attribution(terms: DataFrame, events: DataFrame, invoices: DataFrame,
         F.coalesce("replaced", F.lit(False)).alias("replaced"),
         "cancelled_at", none("renewals"), none("plan_changes"), none("overdue_invoices"), "last_used", none("usage_days_90"),
     )
+
+
+def deferred_revenue(invoices: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per plan and month up to ``as_of``: money received, money earned day by day over the
+    invoices' periods, and the balances at the month's end: received but not yet earned
+    (``deferred_dkk``), and earned but not yet received (``accrued_dkk``).
+
+    ``invoices`` are the latest versions; void ones and those that fail the invoice checks are
+    left out. Each invoice changes the balances in the months of its period and in that of its
+    payment; the balances are running sums of these changes, one row per plan and month."""
+    rows = flag_rules(invoices, invoice_rules(), "valid").where("valid and amount_dkk is not null and period_start is not null and period_end is not null")
+    first, last, amount = F.col("period_start"), F.col("period_end"), F.col("amount_dkk")
+    paid = F.last_day(utc_date("paid_at"))
+    until = lambda day: F.greatest(F.datediff(F.least(last, day), first) + 1, F.lit(0)) * amount / (F.datediff(last, first) + 1)
+    month = F.col("month_end")
+    before = F.date_sub(F.trunc(month, "month"), 1)
+    change = lambda received, earned, deferred, accrued: [
+        received.cast("long").alias("received"), earned.alias("earned"), deferred.alias("deferred"), accrued.alias("accrued")
+    ]
+    none, part = F.lit(0.0), until(month) - until(before)
+    rows = rows.where(~is_void()).select("plan", "period_start", "period_end", "amount_dkk", paid.alias("paid"))
+    months = rows.withColumn("month_end", F.explode(F.transform(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")), F.last_day)))
+    earned = months.select("plan", "month_end", *change(F.lit(0), part, F.when(month > F.col("paid"), -part).otherwise(none), F.when(F.col("paid").isNull() | (month < F.col("paid")), part).otherwise(none)))
+    received = rows.where("paid is not null").withColumn("month_end", F.col("paid"))
+    received = received.select("plan", "month_end", *change(amount, none, amount - until(month), -until(before)))
+    sums = earned.unionByName(received).groupBy("plan", "month_end").agg(*[F.sum(c).alias(c) for c in ("received", "earned", "deferred", "accrued")])
+    # Every plan has a row for each month from its first on.
+    close = F.trunc(F.lit(as_of), "month")
+    starts = sums.groupBy("plan").agg(F.trunc(F.min("month_end"), "month").alias("start")).where(F.col("start") <= close)
+    every = starts.select("plan", F.explode(F.transform(F.sequence("start", close, F.expr("INTERVAL 1 MONTH")), F.last_day)).alias("month_end"), *change(F.lit(0), none, none, none))
+    sums = sums.unionByName(every).where(month <= F.last_day(F.lit(as_of))).groupBy("plan", "month_end").agg(*[F.sum(c).alias(c) for c in ("received", "earned", "deferred", "accrued")])
+    so_far = Window.partitionBy("plan").orderBy("month_end")
+    money = lambda value, name: (F.round(value, 2) + 0.0).alias(name)
+    return sums.select(
+        "month_end", "plan", F.col("received").alias("received_dkk"), money(F.col("earned"), "earned_dkk"),
+        money(F.sum("deferred").over(so_far), "deferred_dkk"), money(F.sum("accrued").over(so_far), "accrued_dkk"),
+    )
+
+
+def machine_ownership(sell_out: DataFrame, invoices: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Who owned each machine when, with the subscription money and the days of use of that time.
+
+    ``sell_out`` are the cleaned orders, ``invoices`` the latest versions; those that fail the
+    invoice checks are left out. An ownership is an unbroken run of a machine's sales to one
+    customer; of several sales on a day the last by order counts."""
+    sold = sell_out.where("vin is not null and contract_date is not null").groupBy("vin", F.col("contract_date").alias("day"))
+    sold = sold.agg(F.max(F.struct("order_id", F.col("customer_customer_external_id").alias("customer_id"))).alias("s"))
+    by_day = Window.partitionBy("vin").orderBy("day")
+    changed = F.row_number().over(by_day) == 1
+    changed = changed | ~F.lag("s.customer_id").over(by_day).eqNullSafe(F.col("s.customer_id"))
+    owners = sold.select("vin", "day", F.col("s.customer_id").alias("customer_id"), changed.alias("changed")).where("changed")
+    owners = owners.select("vin", "customer_id", F.col("day").alias("owned_from"), F.date_sub(F.lead("day").over(by_day), 1).alias("owned_to"))
+
+    paid = flag_rules(invoices, invoice_rules(), "valid").where("valid and vin is not null and paid_at is not null")
+    parts = [
+        owners.select("vin", F.col("owned_from").alias("day"), F.col("owned_from").alias("owned")),
+        paid.select("vin", utc_date("paid_at").alias("day"), F.col("amount_dkk").alias("paid")),
+        telemetry.where("vin is not null and event_time is not null").select("vin", utc_date("event_time").alias("day"), F.lit(1).alias("used")),
+    ]
+    days = _per_day(parts, "vin", ["paid"], ["owned", "used"])
+    days = days.withColumn("owned_from", F.max("owned").over(by_day)).where("owned_from is not null")
+    totals = days.groupBy("vin", "owned_from").agg(F.sum("paid").alias("paid_dkk"), F.count("used").alias("usage_days"))
+    return owners.join(totals, ["vin", "owned_from"]).select(
+        "vin", "customer_id", "owned_from", F.coalesce("owned_to", F.lit(PLAN_HISTORY_END)).alias("owned_to"), "paid_dkk", "usage_days"
+    )

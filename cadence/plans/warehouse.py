@@ -2,7 +2,8 @@
 
 ``Warehouse`` holds the raw feeds and exposes every model of every layer as a cached
 property, built from the models it depends on. Nothing runs until an action is called
-on a model; a model used by several others is planned once. ``build_warehouse`` in
+on a model, except that the small plan dimension is stored before it is joined; a model
+used by several others is planned once. ``build_warehouse`` in
 :mod:`cadence.plans.pipeline` decides what to write and publish.
 """
 
@@ -20,6 +21,7 @@ from cadence.plans import bronze as B
 from cadence.plans import gold as G
 from cadence.plans import marts as M
 from cadence.plans import silver as S
+from cadence.session import store
 from cadence.sources.feeds import read_feed, read_landed_feed
 from cadence.sources.lookup import load_country_lookup
 from cadence.sources.schemas import FEED_NAMES
@@ -184,7 +186,17 @@ class Warehouse:
 
     @model
     def dim_subscription_plan(self) -> DataFrame:
-        return G.dim_subscription_plan(self.fact_invoice)
+        # Which amounts a plan had does not depend on the contracts of its invoices.
+        return G.dim_subscription_plan(self.silver_invoices)
+
+    @model
+    def plan_versions(self) -> DataFrame:
+        """The plan dimension for joins. Its few rows are worked out and stored first, so that its
+        size is known and no fact is shuffled to meet it."""
+        plans = self.dim_subscription_plan
+        if "dim_subscription_plan" not in self.overrides:
+            plans = store(plans, "plan-versions")
+        return sized_broadcast(plans)
 
     @model
     def fact_telemetry(self) -> DataFrame:
@@ -209,15 +221,15 @@ class Warehouse:
 
     @model
     def mart_invoices(self) -> DataFrame:
-        return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.dim_subscription_plan)
+        return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.plan_versions)
 
     @model
     def mart_invoices_latest_owner(self) -> DataFrame:
-        return M.mart_invoices(self.fact_invoice, self.latest_owner_attribution, self.dim_subscription_plan)
+        return M.mart_invoices(self.fact_invoice, self.latest_owner_attribution, self.plan_versions)
 
     @model
     def mart_invoices_strict_plan(self) -> DataFrame:
-        return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.dim_subscription_plan, strict_plan=True)
+        return M.mart_invoices(self.fact_invoice, self.vin_attribution, self.plan_versions, strict_plan=True)
 
     @model
     def mart_subscription_events(self) -> DataFrame:
@@ -226,7 +238,7 @@ class Warehouse:
     @model
     def mart_subscription_terms(self) -> DataFrame:
         return M.mart_subscription_terms(
-            self.dim_subscription_terms, self.vin_attribution, self.mart_invoices, self.dim_subscription_plan
+            self.dim_subscription_terms, self.vin_attribution, self.mart_invoices, self.plan_versions
         )
 
     @model

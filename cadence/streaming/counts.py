@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from cadence.streaming.telemetry import telemetry_stream
 
 
 #: Counts as each batch writes them.
-BATCH_COUNTS = StructType.fromDDL("hour TIMESTAMP, event_type STRING, events BIGINT, batch_id BIGINT")
+BATCH_COUNTS = StructType.fromDDL("hour TIMESTAMP, event_type STRING, events BIGINT, batch_id BIGINT, attempt BIGINT")
 
 
 def hourly_event_counts(
@@ -21,10 +23,11 @@ def hourly_event_counts(
 ) -> StreamingQuery:
     """Count telemetry per UTC event hour and event type as files arrive.
 
-    Each micro-batch writes the counts of its own events to ``result`` under its batch id,
-    replacing any earlier attempt of the same batch, so a replay after a restart cannot
-    double-count. Counts of batches add up, so events count however late they come and in
-    whatever order files are read; no state is kept. :func:`read_hourly_counts` adds them up.
+    Each micro-batch writes the counts of its own events to ``result`` under its batch id and
+    the time of the attempt. Of several attempts of a batch only the last one counts, so a replay
+    after a restart cannot double-count. Counts of batches add up, so events count however late
+    they come and in whatever order files are read; no state is kept. :func:`read_hourly_counts`
+    adds them up.
     """
     events = telemetry_stream(spark, source, max_files_per_trigger).select(
         utc_hour("event_time").alias("hour"), "event_type"
@@ -34,13 +37,8 @@ def hourly_event_counts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("hour", "event_type").agg(F.count(F.lit(1)).alias("events"))
-        (
-            counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(result)
-        )
+        named = counts.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(time.time_ns())})
+        named.write.mode("append").partitionBy("batch_id", "attempt").parquet(result)
 
     return (
         events.writeStream.foreachBatch(write_batch)
@@ -52,5 +50,6 @@ def hourly_event_counts(
 
 def read_hourly_counts(spark: SparkSession, result: str) -> DataFrame:
     """The count per (hour, event_type) over all batches so far."""
-    changes = read_result(spark, result, BATCH_COUNTS)
-    return changes.groupBy("hour", "event_type").agg(F.sum("events").cast("long").alias("events"))
+    written = read_result(spark, result, BATCH_COUNTS)
+    last = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return written.join(last, ["batch_id", "attempt"]).groupBy("hour", "event_type").agg(F.sum("events").cast("long").alias("events"))

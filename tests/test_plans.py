@@ -58,3 +58,15 @@ def test_invoice_validity_reaches_the_scan(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     plan = plan_of(operations.late_telemetry(spark, small))
     assert "ReadSchema: struct<event_time:timestamp,received_at_utc:timestamp,day:date>" in plan
+
+
+@pytest.mark.parametrize("job", [warehouse.mart_invoices, warehouse.mart_subscription_terms, revenue.total_arr, revenue.arr_month_end_snapshot])
+def test_facts_are_not_shuffled_to_meet_plans(spark, small, job):
+    """Also where Spark would not broadcast on its own."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(plan#" in line]

@@ -9,7 +9,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from builders import feed
+from pyspark.sql import functions as F
 
+from cadence.jobs import revenue
+from cadence.jobs.common import warehouse as jobs_warehouse
+from cadence.plans import measures
 from cadence.plans import subscriptions as S
 from cadence.plans.history import TRACKED, distributor_history
 from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions
@@ -225,3 +229,66 @@ def test_distributor_versions_are_unbroken_runs(spark):
     got = distributor_history(table)
     assert got.columns == ["distributor_id", *TRACKED, "valid_from", "valid_to"]
     assert rows(got.select("distributor_id", "status", "is_deleted", "valid_from", "valid_to")) == sorted(expected, key=str)
+
+
+def valid(row):
+    return row["amount_dkk"] in (None, 0, 2990, 3290, 8490, 29990) and not (row["period_start"] and row["period_end"] and row["period_start"] >= row["period_end"])
+
+
+def test_deferred_revenue_balances(made, tables):
+    rows_ = [r for r in latest(made["invoices"]) if valid(r) and not is_void(r) and None not in (r["amount_dkk"], r["period_start"], r["period_end"])]
+    last_day = lambda d: next(e for e in MONTH_ENDS if e >= d)
+    got = {(r.plan, r.month_end): r for r in S.deferred_revenue(tables["latest"], AS_OF).collect()}
+    expected = 0
+    for plan in {r["plan"] for r in rows_}:
+        own = [r for r in rows_ if r["plan"] == plan]
+        first = min(d for r in own for d in (r["period_start"], r["paid_at"] and r["paid_at"].date()) if d)
+        for end in (e for e in MONTH_ENDS if e >= last_day(first)):
+            earned = lambda r, day: r["amount_dkk"] * max((min(day, r["period_end"]) - r["period_start"]).days + 1, 0) / ((r["period_end"] - r["period_start"]).days + 1)
+            paid = [r for r in own if r["paid_at"] and r["paid_at"].date() <= end]
+            open_ = [r for r in own if not (r["paid_at"] and r["paid_at"].date() <= end)]
+            before = end.replace(day=1) - dt.timedelta(1)
+            row, expected = got[plan, end], expected + 1
+            assert row.received_dkk == sum(r["amount_dkk"] for r in paid if r["paid_at"].date() > before)
+            assert row.earned_dkk == pytest.approx(sum(earned(r, end) - earned(r, before) for r in own), abs=0.01)
+            assert row.deferred_dkk == pytest.approx(sum(r["amount_dkk"] - earned(r, end) for r in paid), abs=0.01)
+            assert row.accrued_dkk == pytest.approx(sum(earned(r, end) for r in open_), abs=0.01)
+    assert len(got) == expected
+
+
+def test_ownerships_share_payments_and_use(spark, made, tables):
+    pick = random.Random(21)
+    invoices = [r | {"vin": f"V{i % 6}"} for i, r in enumerate(latest(made["invoices"]))]
+    sales = [(f"O{i}", pick.choice([None, *[f"V{k}" for k in range(6)]]), pick.choice(DAYS[::40]), pick.choice(["C1", "C2", None])) for i in range(40)]
+    expected = []
+    for vin in {s[1] for s in sales} - {None}:
+        days = {}
+        for order_id, _, day, customer in sorted((s for s in sales if s[1] == vin), key=lambda s: s[0]):
+            days[day] = customer
+        runs = [(day, c) for i, (day, c) in enumerate(sorted(days.items())) if not i or sorted(days.items())[i - 1][1] != c]
+        for i, (day, customer) in enumerate(runs):
+            end = runs[i + 1][0] - dt.timedelta(1) if i + 1 < len(runs) else dt.date(2099, 12, 31)
+            paid = sum(r["amount_dkk"] or 0 for r in invoices if r["vin"] == vin and valid(r) and r["paid_at"] and day <= r["paid_at"].date() <= end)
+            used = {r["event_time"].date() for r in made["usage"] if r["vin"] == vin and r["event_time"] and day <= r["event_time"].date() <= end}
+            expected.append((vin, customer, day, end, paid, len(used)))
+    sold = spark.createDataFrame(sales, "order_id string, vin string, contract_date date, customer_customer_external_id string")
+    got = S.machine_ownership(sold, feed(spark, "subscription_invoices", invoices), tables["usage"])
+    assert rows(got) == sorted(expected, key=str)
+
+
+def test_dashboard_slices_add_up(spark, small):
+    wh = jobs_warehouse(spark, small)
+    days = dt.date(2024, 5, 30), dt.date(2024, 6, 2)
+    board = revenue.arr_dashboard(spark, small, *days)
+    assert board.count() == board.select("day", "plan", "billing_cycle").distinct().count()
+    assert spark.table("marts.arr_dashboard").count() == board.count()
+    total = lambda frame, column: frame.agg(F.sum(column)).first()[0] or 0
+    first = {r.month: r.new_arr_dkk for r in measures.new_arr_first_invoice(wh.mart_invoices).collect()}
+    for day in (days[0], dt.date(2024, 5, 31), days[1]):
+        here = board.where(F.col("day") == F.lit(day))
+        terms, plans = wh.mart_subscription_terms, wh.plan_versions
+        assert total(here, "total_arr_dkk") == total(measures.total_arr(terms, plans, day), "total_arr_dkk")
+        assert total(here, "new_arr_dkk") == total(measures.new_arr(terms, plans, day), "new_arr_dkk")
+        assert total(here, "active_subscriptions") == total(measures.active_subscriptions(terms, day), "active_subscriptions")
+        assert total(here, "invoiced_mrr_dkk") == pytest.approx(total(wh.daily_mrr(AS_OF).where(F.col("period_date") == F.lit(day)), "mrr_dkk"))
+        assert total(here, "first_invoice_arr_dkk") == first.get(day.replace(day=1), 0)
