@@ -8,10 +8,12 @@ import re
 from collections import Counter, defaultdict
 from math import log
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cadence.llm import language, licences, mixing, near_dedup, packing, quality, repeats
+from cadence.llm.words import span_hasher
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_key string, tokens int"
 
@@ -172,11 +174,49 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
-def test_licence_notices_with_changed_words_are_found(spark):
-    texts = ["Intro. Licensed under the Apache License, Version 2.0. More.", "é\nreleased under the well-known MIT License!", "all rights reserved", "under the sea", None, ""]
-    got = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least=0.7).collect()
-    assert {(r.doc_id, r.licence) for r in got} == {(0, "Apache-2.0"), (1, "MIT-name"), (2, "all-rights-reserved")}
+def test_all_segmentations_are_summed():
+    """Against every way to cut a word, with made-up probabilities."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    pieces, lengths = language.vocabulary(path)
+    chances = np.vstack([np.random.default_rng(3).random((len(pieces), 2)) / 50, np.zeros(2)])
+    for word in ["a", "internationalisation", "überraschungseierverpackung", "日本語" * 9, "-" * 90]:
+        data = np.frombuffer(word.encode(), np.uint8)
+        hashes, total = span_hasher(data), [np.ones(2)]
+        for stop in range(1, len(data) + 1):
+            ways = [(k, language._numbers(hashes(np.array([k]), np.array([stop])), pieces)[0]) for k in range(stop)]
+            total.append(sum(total[k] * chances[piece] for k, piece in ways))
+        begin, end = np.array([0]), np.array([len(data)])
+        assert np.allclose(language.long_likelihood(hashes, 0, len(data), pieces, lengths, chances), np.log(total[-1]))
+        assert np.allclose(language.Lattice(hashes, begin, end, pieces, lengths).likelihoods(chances)[0], np.log(total[-1]))
+
+
+def found_licences(spark, texts, **options):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licences.find_licences(rows, **options).collect()
     assert all(texts[r.doc_id][r.start :].startswith(r.notice) for r in got)
+    return sorted((r.doc_id, r.licence) for r in got)
+
+
+def test_licence_notices_with_changed_words_are_found(spark):
+    texts = [
+        "Intro. Licensed under the Apache License, Version 2.0. More.", "é\nreleased under MIT License!", "all rights reserved\nAll rights reserved.", "under the sea", None, "",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 3", "Licensed under the GNU General Public License, version 2", "licensed under the GNU Affero General Public License version 3", "Licensed under CC BY-NC-SA 4.0",
+        "Released under the well-known MIT License", "the rights of all are reserved under the general licence",
+    ]
+    expected = [(0, "Apache-2.0"), (1, "MIT"), (2, "all-rights-reserved"), (2, "all-rights-reserved"), (6, "GPL-3.0"), (7, "LGPL-3.0"), (8, "GPL-2.0"), (9, "AGPL-3.0"), (10, "CC-BY-NC-SA-4.0")]
+    assert found_licences(spark, texts) == expected
+    assert (11, "MIT") in found_licences(spark, texts, least=0.7)
+
+
+def test_whole_licence_texts_are_told_apart(spark):
+    whole = [(name, text) for name, text in licences.public_licences() if len(text) > 500]
+    assert len(whole) >= 12
+    pick, texts = random.Random(2), []
+    for _, text in whole:
+        changed = [w if pick.random() > 0.03 else "other" for w in text.split(" ")]
+        texts.append("Some words before. " + " ".join(changed) + " And after.")
+    assert found_licences(spark, texts) == [(i, name) for i, (name, _) in enumerate(whole)]
 
 
 def test_empty_tables_give_empty_results(spark, docs):
