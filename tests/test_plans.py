@@ -3,6 +3,8 @@ and results that do not depend on the number of partitions."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cadence.jobs import operations, quality, revenue, warehouse
@@ -69,4 +71,5 @@ def test_facts_are_not_shuffled_to_meet_plans(spark, small, job):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(plan#" in line]
+    assert "SortMergeJoin" in plan
+    assert not re.findall(r"SortMergeJoin \[[^\]]*plan.*", plan)
