@@ -15,7 +15,7 @@ from cadence.streaming.telemetry import telemetry_stream
 
 
 #: Counts as each batch writes them.
-BATCH_COUNTS = StructType.fromDDL("hour TIMESTAMP, event_type STRING, events BIGINT, batch_id BIGINT, attempt BIGINT")
+BATCH_COUNTS = StructType().add("hour", "timestamp").add("event_type", "string").add("events", "long").add("batch_id", "long").add("attempt", "long")
 
 
 def hourly_event_counts(
