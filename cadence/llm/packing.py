@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
 from cadence.llm.tokens import encoder
-from cadence.llm.words import blocks
+from cadence.llm.words import blocks, text_buffer
 
 #: Sequences filled to this share are done.
 NEARLY_FULL = 0.995
@@ -63,7 +63,7 @@ def _merge(items: pa.Table, room: int) -> pa.RecordBatch:
     at = np.concatenate([[0], np.cumsum(counts)])
     fields = dict(zip((f.name for f in lists.type.value_type), lists.flatten().flatten(), strict=True))
     fields["offset"] = pa.array((fields["offset"].to_numpy() + np.repeat(before, counts)).astype(np.int64))
-    ids = np.frombuffer(b"".join(items.column("ids").to_pylist()), np.uint8)
+    ids, _ = text_buffer(items.column("ids").chunk(0))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.diff(total[ends]).astype(np.int32)),

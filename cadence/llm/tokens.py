@@ -17,8 +17,10 @@ from cadence.llm.words import Slots, hash_spans, text_buffer
 
 #: The id that closes each document.
 END_ID = 2
-#: Encoded units that a worker remembers.
+#: Encoded units that a worker remembers, and new ones that it encodes at a time. The tokenizer
+#: needs some hundred bytes a token, and a worker keeps for later tasks what it once took.
 REMEMBERED = 1_000_000
+LEARNED_AT_ONCE = 10_000
 
 # A space followed by one of these bytes begins a token, whatever stands before it: ASCII
 # beyond the space, and first bytes of characters that are never white space.
@@ -94,8 +96,11 @@ class Encoder:
             self._forget()
         numbers, new = self.met.number(keys)
         if len(new):
-            whole, spans = data.tobytes(), zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
-            self._learn([whole[a:b].decode() for a, b in spans])
+            whole = data.tobytes()
+            for k in range(0, len(new), LEARNED_AT_ONCE):
+                at_once = where[new[k : k + LEARNED_AT_ONCE]]
+                spans = zip(starts[at_once].tolist(), ends[at_once].tolist(), strict=True)
+                self._learn([whole[a:b].decode() for a, b in spans])
         slot = self.place[numbers][unit]
         sizes = self.begin[slot + 1] - self.begin[slot]
         total = np.concatenate([[0], np.cumsum(sizes)])

@@ -1,8 +1,9 @@
 """Words of whole texts, found and hashed with array arithmetic on Arrow batches.
 
 A word is a run of bytes other than ASCII white space. Hashes are 64-bit and equal on every
-executor. Texts are worked on in blocks of a few megabytes, so a task's memory does not
-depend on how many rows a batch holds; only one text has to fit whole.
+executor. Texts are worked on in small blocks, as the arrays take some hundred bytes for each byte
+of text and a Python worker keeps memory that it once took. A task's memory so does not depend on
+how many rows a batch holds; only one text has to fit whole.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -43,8 +44,8 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts and where each begins (one more entry than texts); null is empty."""
-    texts = pc.fill_null(texts, "")
+    """Bytes of all texts and where each begins (one more entry than texts); null is empty."""
+    texts = pc.fill_null(texts, "") if texts.null_count else texts
     _, offsets, data = texts.buffers()
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     at = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)

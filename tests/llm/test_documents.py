@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,18 @@ def test_repeated_passages_match_plain_counts(rows, docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_memory_does_not_follow_the_size_of_a_batch():
+    texts = pa.array([f"word{i} " * 2_000 for i in range(400)])
+    batch = pa.RecordBatch.from_pydict({"row_key": pa.array(range(400)), "text": texts})
+    tracemalloc.start()
+    try:
+        for _ in repeats._anchors(iter([batch]), length=50):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 35, 50])
 def test_covers_meet_for_every_pair_of_positions(length):
     period, cover, size = repeats.cover_for(length)
