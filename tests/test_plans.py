@@ -7,7 +7,9 @@ import re
 
 import pytest
 
-from cadence.jobs import operations, quality, revenue, warehouse
+import builders
+from cadence.jobs import operations, pipeline, quality, revenue, warehouse
+from cadence.sources import sinks
 
 
 def plan_of(df) -> str:
@@ -73,3 +75,15 @@ def test_facts_are_not_shuffled_to_meet_plans(spark, small, job):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan
     assert not re.findall(r"SortMergeJoin \[[^\]]*plan.*", plan)
+
+
+def test_cleaned_rows_stay_with_their_month(spark, monkeypatch):
+    """Rows read from monthly files are not dealt by month again when they are cleaned one by one."""
+    raw = builders.warehouse(spark, subscription_invoices=[builders.invoice(f"I{m}", "S", "2024-01-01", "2024-02-01", 2990, month=f"2024-0{m}") for m in (1, 2)])
+    dealt, deal = [], sinks.by_partition
+    monkeypatch.setattr(sinks, "by_partition", lambda df, col: dealt.append(df.columns) or deal(df, col))
+    monkeypatch.setattr(pipeline, "_publish_marts", lambda *_: [])
+    pipeline.build_layers(raw)
+    assert len(dealt) == len(pipeline.LAYERS) + len(pipeline.REGROUPED)
+    months = spark.table("silver.subscription_invoices").select("invoice_id", "_month").collect()
+    assert sorted((r.invoice_id, f"{r._month:%Y-%m}") for r in months) == [("I1", "2024-01"), ("I2", "2024-02")]
