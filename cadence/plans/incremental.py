@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.top import keep_first
-from cadence.session import ensure_checkpoint_dir
+from cadence.session import ensure_checkpoint_dir, store
 from cadence.sources.sinks import overwrite_partitions, write_table
 
 #: Rule deciding which version of an invoice wins: latest update, then latest payment,
@@ -22,14 +22,16 @@ from cadence.sources.sinks import overwrite_partitions, write_table
 INVOICE_VERSION_ORDER = ("updated_at", "paid_at", "status")
 
 
-def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-NULL key: the greatest by ``order`` (NULLs lowest).
-
-    Versions still tied are ordered by their remaining columns, so the pick never
-    depends on the order in which batches arrived."""
+def version_order(df: DataFrame, key: str, order: Sequence[str]) -> list[Column]:
+    """Greatest first by ``order`` (NULLs lowest), then by the remaining columns, so that the
+    pick never depends on the order in which batches arrived."""
     rest = [c for c in df.columns if c != key and c not in order]
-    by = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
-    return keep_first(df.where(F.col(key).isNotNull()), [key], by)
+    return [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+
+
+def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per non-NULL key: the first by :func:`version_order`."""
+    return keep_first(df.where(F.col(key).isNotNull()), [key], version_order(df, key, order))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -60,16 +62,24 @@ def merge_into_partitions(target: str, batch: DataFrame, key: str, partition_col
     """Merge ``batch`` into ``target``, a table partitioned by a column of the rows themselves.
 
     Only partitions that lose or gain a version are rewritten, so the work follows the batch:
-    re-sent rows mostly replace recent ones. A batch merged again changes nothing."""
-    current = batch.sparkSession.table(target).select(*batch.columns)
-    ids = batch.select(key).distinct()
-    rivals = current.join(ids, key, "left_semi").select(*batch.columns)
-    best = latest_versions(rivals.unionByName(batch), key, order)
-    moved = rivals.exceptAll(best).unionByName(best.exceptAll(rivals))
-    parts = partition_values(moved, partition_col)
+    re-sent rows mostly replace recent ones. A batch merged again changes nothing. Keys meet by
+    shuffle: broadcasting those of every batch would pass them all through the driver."""
+    columns, held = batch.columns, "__held"
+    new = store(latest_versions(batch, key, order), "merged-batches")
+    keys = new.select(key).hint("shuffle_hash")
+    current = batch.sparkSession.table(target).select(*columns)
+    # The keys alone tell which partitions hold earlier versions; only those are read in full.
+    earlier = partition_values(current.select(key, partition_col).join(keys, key, "left_semi"), partition_col)
+    rivals = current.where(F.col(partition_col).isin(earlier)).join(keys, key, "left_semi").select(*columns)
+    versions = rivals.withColumn(held, F.lit(True)).unionByName(new.withColumn(held, F.lit(False)))
+    # Of equal versions the one already held stays.
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*version_order(new, key, order), F.col(held).desc()))
+    ranked = versions.withColumn("__best", place == 1)
+    parts = partition_values(ranked.where(F.col(held) != F.col("__best")), partition_col)
     if parts:
         touched = F.col(partition_col).isin(parts)
-        rows = current.where(touched).join(ids, key, "left_anti").select(*batch.columns).unionByName(best.where(touched))
+        kept = current.where(touched).join(keys, key, "left_anti").select(*columns)
+        rows = kept.unionByName(ranked.where(F.col("__best") & touched).select(*columns))
         overwrite_partitions(rows, target, partition_col, parts)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cadence.jobs import pipeline, warehouse
 from cadence.jobs.common import SILVER_TABLES
-from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions, merge_latest
+from cadence.plans.incremental import INVOICE_VERSION_ORDER, latest_versions, merge_into_partitions, merge_latest
 from cadence.sources.feeds import read_feed, register_feed, scan_json_feed
 from cadence.sources.schemas import FEEDS
-from cadence.sources.sinks import table_location, write_month_partitioned
+from cadence.sources.sinks import table_location, write_month_partitioned, write_table
 
 
 def test_json_feed_round_trip(spark, small, scratch):
@@ -98,6 +99,23 @@ def test_upsert_job_equals_full_rebuild(spark, odd):
     assert got.groupBy("invoice_id").count().where("count > 1").count() == 0
 
 
+def test_merging_batches_broadcasts_no_keys(spark):
+    row = "invoice_id string, status string, paid_at timestamp, updated_at timestamp, month string"
+    stamp = dt.datetime(2024, 1, 1)
+    feed = lambda *rows: spark.createDataFrame([(i, s, None, stamp + dt.timedelta(days=d), m) for i, s, d, m in rows], row)
+    write_table(feed(("a", "open", 0, "2024-01"), ("b", "open", 0, "2024-01"), ("c", "paid", 9, "2024-02")), "silver.merged", "month")
+    batch = feed(("a", "paid", 5, "2024-03"), ("c", "open", 5, "2024-03"), ("d", "open", 5, "2024-03"), (None, "open", 5, "2024-03"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast of rows fails
+    try:
+        for _ in range(2):
+            merge_into_partitions("silver.merged", batch, "invoice_id", "month")
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    found = {(r.invoice_id, r.status, r.month) for r in spark.table("silver.merged").collect()}
+    assert found == {("a", "paid", "2024-03"), ("b", "open", "2024-01"), ("c", "paid", "2024-02"), ("d", "open", "2024-03")}
+    assert spark.table("silver.merged").count() == 4
+
+
 @pytest.mark.parametrize("job", ["land_distributors", "clean_sell_out", "parse_telemetry"])
 def test_layer_jobs_replace_their_table(spark, small, job):
     first = getattr(warehouse, job)(spark, small).count()
