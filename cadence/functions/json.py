@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
@@ -22,19 +22,30 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NESTED = r"(?<=[:,\[])\s*+[\{\[][^\{\}\[\]]*+[\}\]]"
 
 
+#: A value that is nested, or a number that can be written in several ways. Text may match as well.
+_INTRICATE = r":[ \t\r\n]*+(?:[\[\{]|-0|-?[0-9]++[.eE])"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _pair(raw: Column | str, keys: Iterable[str], kind: str = "variant") -> Column:
+    fields = ", ".join(f"`{key}`: {kind}" for key in keys)
+    return F.from_json(F.concat(F.lit("["), _c(raw), F.lit(", {}]")), f"array<struct<{fields}>>", STRICT)
+
+
+def _first_of(pair: Column) -> Column:
+    return F.when(F.size(pair) == 2, pair[0])
+
+
 def parse_fields(raw: Column | str, keys: Iterable[str]) -> Column:
     """Struct of the top-level fields ``keys`` as variants, NULL when the text is NULL or not one
     valid JSON object. Of a repeated key the last value counts.
 
     The parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first of two array elements, and counts only if the second one is found."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    pair = F.from_json(F.concat(F.lit("["), _c(raw), F.lit(", {}]")), f"array<struct<{fields}>>", STRICT)
-    return F.when(F.size(pair) == 2, pair[0])
+    return _first_of(_pair(raw, keys))
 
 
 def json_is_object(raw: Column | str, fields: Column | None = None) -> Column:
@@ -69,6 +80,22 @@ def json_field_text(raw: Column | str, key: str, fields: Column | None = None) -
     )
 
 
+def with_field_texts(df: DataFrame, raw: str, keys: Iterable[str], prefix: str) -> DataFrame:
+    """Add the text of each top-level field as :func:`json_field_text` gives it, named ``prefix`` and key.
+
+    Where all values are strings, whole numbers, booleans or null, the parser returns them as written.
+    Only other documents are parsed into variants, whose types and number forms take longer to find."""
+    keys = list(keys)
+    intricate = F.col(raw).rlike(_INTRICATE)
+    # As columns of their own, the parsed pairs are not parsed again by each expression on them.
+    parsed = df.withColumns(
+        {"__texts": F.when(~intricate, _pair(raw, keys, "string")), "__fields": F.when(intricate, _pair(raw, keys))}
+    )
+    texts, fields = _first_of(F.col("__texts")), _first_of(F.col("__fields"))
+    found = {f"{prefix}{k}": F.coalesce(texts[k], json_field_text(raw, k, fields)) for k in keys}
+    return parsed.withColumns(found).drop("__texts", "__fields")
+
+
 def json_integer_text(text: Column) -> Column:
     """True when a number's text has no fraction or exponent."""
     return text.rlike(r"^-?(0|[1-9][0-9]*)$")

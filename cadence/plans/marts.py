@@ -259,9 +259,10 @@ def mart_daily_mrr(
     invoice's monthly-equivalent amount and its columns ``keep``. Not aggregated: repeated invoice rows repeat
     their days and two periods sharing a boundary day both count on it."""
     cut = date_literal(as_of)
-    rows = active_invoice_rows(invoices_mart, cut)
+    # The amount is worked out once per invoice, not once per day.
+    monthly = mrr_dkk(F.col("amount_dkk"), F.col("billing_cycle"), table)
+    rows = active_invoice_rows(invoices_mart, cut).withColumn("mrr_dkk", monthly)
     expanded = expand_days(rows, F.col("period_start"), F.least(F.col("period_end"), cut), "period_date")
     return expanded.select(
-        "period_date", "invoice_key", "subscription_key", "plan", "billing_cycle",
-        mrr_dkk(F.col("amount_dkk"), F.col("billing_cycle"), table).alias("mrr_dkk"), *keep,
+        "period_date", "invoice_key", "subscription_key", "plan", "billing_cycle", "mrr_dkk", *keep
     )

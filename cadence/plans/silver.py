@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import json_field_text, parse_fields
+from cadence.functions.json import with_field_texts
 from cadence.functions.literals import timestamp_literal
 from cadence.functions.text import fill_missing, trim_ws
 from cadence.operators.joins import left_join_lookup
@@ -173,10 +173,10 @@ def silver_telemetry(bronze: DataFrame, loaded_at: dt.datetime | Column | None =
     JSON, lacks the key, or holds null, an object or an array there; numbers keep
     their written form (``12.50`` stays ``12.50``).
     """
-    parsed = bronze.withColumn("__fields", parse_fields("payload_raw", PAYLOAD_KEYS))
+    parsed = with_field_texts(bronze, "payload_raw", PAYLOAD_KEYS, "payload_")
     return parsed.select(
         "event_id", "session_id", "event_type", "event_time", "event_date", "received_at_utc", "payload_raw",
-        *[json_field_text("payload_raw", k, F.col("__fields")).alias(f"payload_{k}") for k in PAYLOAD_KEYS],
+        *[f"payload_{k}" for k in PAYLOAD_KEYS],
         "year", "day", "_month", "_source",
         *_stamps("_loaded_at_utc", "loaded_at_utc", loaded_at),
         fill_missing("vin").alias("vin"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import month_start_from_text, surrogate_key, trim_ws, utc_date, utc_hour
 from cadence.functions.cycles import MRR_CYCLE_MONTHS, annual_factor, cycle_months
-from cadence.functions.json import json_field_kind, json_field_text, json_is_object
+from cadence.functions.json import json_field_kind, json_field_text, json_is_object, with_field_texts
 from cadence.plans.marts import mrr_units
 
 
@@ -100,3 +100,13 @@ def test_spread_leaves_streams_and_split_inputs_alone(spark, small):
     assert spread(wide) is wide
     narrow = spark.range(100).coalesce(1)
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_field_texts_equal_those_of_single_fields(spark):
+    # Payloads made up for the test, some of them broken on purpose.
+    values = ['"a"', '""', "7", "-0", "12.50", "1e3", "true", "null", '{"k": 1}', "[1]", "01", "nul"]
+    texts = [f'{{"k": {v}}}{end}' for v in values for end in ("", " ", " x", ", {}")] + [None, "", "[]", '{"k":1,"k":2}']
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string")
+    found = with_field_texts(rows, "raw", ["k"], "text_").select("raw", "text_k", json_field_text("raw", "k").alias("single")).collect()
+    assert [r.text_k for r in found] == [r.single for r in found]
+    assert {r.raw: r.text_k for r in found}['{"k": 12.50}'] == "12.50"
